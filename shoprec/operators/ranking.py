@@ -6,8 +6,8 @@ which Spark pre-limits before the shuffle), but not for an unlimited ranking
 where one key can hold a third of all rows. `rank_within` instead sorts the
 data by range partitioning, numbers rows inside each sorted partition, and adds
 per-(partition, group) offsets computed from a small table of block counts. Its
-cost is one range shuffle plus one join, and no task ever holds more than its
-range partition.
+cost is one range shuffle, one checkpoint write and one join, and no task ever
+holds more than its range partition.
 """
 
 from __future__ import annotations
@@ -41,6 +41,11 @@ def rank_within(
     `order` must be a total order within each group (end it with a unique
     column) for the numbering to be deterministic. With `size_col`, the group's
     row count is added too. No keys means one global numbering.
+
+    The sorted, tagged rows are checkpointed once (to the cluster's checkpoint
+    folder): range bounds come from sampling, so two evaluations of the same
+    plan could place rows differently, and both the block counts and the final
+    join must see the same placement. The checkpoint also cuts the lineage.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -48,23 +53,24 @@ def rank_within(
     tagged = (
         df.repartitionByRange(n, *sort_cols)
         .sortWithinPartitions(*sort_cols)
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_rid", _ROW_BITS))
-        .withColumn("_row", F.col("_rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
-        .drop("_rid")
+        .withColumn("__rid", F.monotonically_increasing_id())
+        .withColumn("__part", F.shiftright("__rid", _ROW_BITS))
+        .withColumn("__row", F.col("__rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
+        .drop("__rid")
+        .checkpoint(eager=True)
     )
-    blocks = tagged.groupBy("_part", *keys).agg(
-        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")
+    blocks = tagged.groupBy("__part", *keys).agg(
+        F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__n")
     )
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
     if size_col:
-        blocks = blocks.withColumn(size_col, F.sum("_n").over(Window.partitionBy(*keys)))
-    out = _null_safe_join(tagged, blocks, ["_part", *keys])
+        blocks = blocks.withColumn(size_col, F.sum("__n").over(Window.partitionBy(*keys)))
+    out = _null_safe_join(tagged, blocks, ["__part", *keys])
     out = out.withColumn(
-        rank_col, (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint")
+        rank_col, (F.col("__before") + F.col("__row") - F.col("__first") + 1).cast("bigint")
     )
-    return out.drop("_part", "_row", "_first", "_n", "_before")
+    return out.drop("__part", "__row", "__first", "__n", "__before")
 
 
 def exact_percentiles(df: DataFrame, value_col: str, probs: Sequence[float]) -> DataFrame:
