@@ -25,7 +25,8 @@ def normalized_mutual_information(pairs: DataFrame, keys, a: str, b: str, weight
     """
     keys = list(keys)
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    cont = pairs.groupBy(*keys, a, b).agg(F.sum(w).alias("n_ab"))
+    # The contingency table is read five times below; write it once.
+    cont = pairs.groupBy(*keys, a, b).agg(F.sum(w).alias("n_ab")).checkpoint(eager=True)
     n_a = cont.groupBy(*keys, a).agg(F.sum("n_ab").alias("n_a"))
     n_b = cont.groupBy(*keys, b).agg(F.sum("n_ab").alias("n_b"))
     total = cont.groupBy(*keys).agg(
