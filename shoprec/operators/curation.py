@@ -21,18 +21,20 @@ EVENT_TYPES = ("VIEW_PRODUCT", "BUY_PRODUCT")
 def unique_events(events: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per event_id; re-delivered copies (same event_id) collapse.
 
-    Select only the needed `columns` so the dedupe shuffle carries nothing else.
-    Copies are identical rows, so filters may be applied before this step.
+    Select only the needed `columns` so the shuffle carries nothing else.
+    Re-delivered copies are identical rows, so collapsing equal rows is the
+    same as keeping one row per event_id; it runs as a hash aggregate with
+    map-side combining, and filters may be applied before this step.
     """
     if columns:
         cols = list(dict.fromkeys(["event_id", *columns]))
         events = events.select(*cols)
-    return events.dropDuplicates(["event_id"])
+    return events.distinct()
 
 
 def unique_users(users: DataFrame) -> DataFrame:
     """One row per user_id; repeated user rows are exact copies."""
-    return users.dropDuplicates(["user_id"])
+    return users.distinct()
 
 
 def latest_listings(catalog: DataFrame) -> DataFrame:

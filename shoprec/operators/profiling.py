@@ -168,8 +168,25 @@ def daily_counts(events: DataFrame, value: Column | None = None) -> DataFrame:
 
 
 def first_events(events: DataFrame, n: int = 10) -> DataFrame:
-    """The n events with the smallest event_id, one row per event_id."""
-    return events.dropDuplicates(["event_id"]).orderBy("event_id").limit(n)
+    """The n events with the smallest event_id, one row per event_id.
+
+    A per-partition top-m (no shuffle) finds the n-th smallest distinct id; m
+    starts at n and doubles only while re-delivered copies crowd the top. The
+    result is then a range filter on event_id, which Parquet statistics prune,
+    followed by de-duplication of those few rows.
+    """
+    ids = events.select("event_id").where(F.col("event_id").isNotNull())
+    m = n
+    while True:
+        top = [r["event_id"] for r in ids.orderBy("event_id").limit(m).collect()]
+        distinct = sorted(set(top))
+        if len(distinct) >= n or len(top) < m:
+            break
+        m *= 2
+    if not distinct:
+        return events.limit(0)
+    cutoff = distinct[min(n, len(distinct)) - 1]
+    return events.where(F.col("event_id") <= F.lit(cutoff)).dropDuplicates(["event_id"])
 
 
 def selections_by_type(events: DataFrame) -> DataFrame:

@@ -76,6 +76,7 @@ def _popularity_inputs(spark: SparkSession, data_dir: str, events: DataFrame | N
     """(per-product counts, current catalogue rows)."""
     if events is None:
         events = tables.read_events(spark, data_dir)
+    events = events.where(F.col("product_id").isNotNull())
     counts = popularity.product_popularity(curation.unique_events(events, ["product_id"]))
     current = curation.latest_listings(tables.read_catalog(spark, data_dir))
     return counts, current
@@ -153,7 +154,7 @@ def approx_popularity_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_product_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events of products strictly above the 95th popularity percentile."""
-    events = curation.unique_events(tables.read_events(spark, data_dir))
+    events = curation.unique_events(tables.read_events(spark, data_dir).where(F.col("product_id").isNotNull()))
     hot = popularity.hot_products(popularity.product_popularity(events))
     return events.join(hot.select("product_id"), "product_id", "left_semi").select(*events.columns)
 
