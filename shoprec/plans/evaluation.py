@@ -1,5 +1,5 @@
-"""Evaluation jobs: next-item pairs, the popularity model's hit rate (as
-documented and as originally coded), and the business success threshold.
+"""Evaluation jobs: next-item pairs, the popularity model's hit rate (per
+window pair, and with the legacy arithmetic), and the business success threshold.
 """
 
 from __future__ import annotations
@@ -80,8 +80,14 @@ def next_event_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.next_event_pairs(test, _current_castable(spark, data_dir))
 
 
+def _written_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session split, checkpointed once: the training side fits the model and
+    the test side is scored, so the plan would otherwise run twice."""
+    return events_with_split(spark, data_dir).checkpoint(eager=True)
+
+
 def _popularity_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = events_with_split(spark, data_dir)
+    split = _written_split(spark, data_dir)
     test = split.where(F.col("split") == "test")
     pairs = evaluation.next_event_pairs(test, _current_castable(spark, data_dir))
     return evaluation.popular_hits(pairs, _train_popularity(spark, data_dir, split))
@@ -93,8 +99,8 @@ def next_item_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_item_accuracy_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same model scored with the original evaluator's arithmetic."""
-    split = events_with_split(spark, data_dir)
+    """The same model scored with the legacy arithmetic: across windows, over two thirds of the rows."""
+    split = _written_split(spark, data_dir)
     test = split.where(F.col("split") == "test")
     return evaluation.legacy_hits(test, _train_popularity(spark, data_dir, split))
 

@@ -17,7 +17,7 @@ def _dense(pdf, value):
     return users, prods, x
 
 
-def _reference(x, rank):
+def _numpy_svd(x, rank):
     _, s, vt = np.linalg.svd(x, full_matrices=False)
     r = min(rank, *x.shape)
     v = vt[:r].T
@@ -26,7 +26,7 @@ def _reference(x, rank):
 
 
 def _check(sigma, user_df, item_df, users, prods, x, rank, tol):
-    s, v = _reference(x, rank)
+    s, v = _numpy_svd(x, rank)
     u = user_df.toPandas().sort_values("user_id")
     i = item_df.toPandas().sort_values("product_id")
     assert list(u.user_id) == list(users) and list(i.product_id) == list(prods)
