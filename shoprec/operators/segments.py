@@ -69,12 +69,15 @@ def user_profiles(counts: DataFrame, quantile: float = 0.9) -> DataFrame:
     """Per (user, category), products whose count reaches the pair's percentile.
 
     `counts` is (user_id, category, product_id, interactions). The percentile
-    (linear interpolation) covers only products the user touched; a group is
-    at most the products of one category, so a window over it is bounded.
+    (linear interpolation) covers only products the user touched. It is a
+    grouped aggregate whose buffer holds one entry per distinct count, combined
+    map-side, and is joined back by key, so a heavy user's category is never
+    gathered into one task.
     """
-    w = Window.partitionBy("user_id", "category")
-    with_p = counts.withColumn("_p", F.percentile(F.col("interactions").cast("double"), F.lit(quantile)).over(w))
-    return with_p.where(F.col("interactions") >= F.col("_p")).select(
+    cut = counts.groupBy("user_id", "category").agg(
+        F.percentile(F.col("interactions").cast("double"), F.lit(quantile)).alias("_p")
+    )
+    return counts.join(cut, ["user_id", "category"]).where(F.col("interactions") >= F.col("_p")).select(
         "user_id", "category", "product_id", F.col("interactions").cast("bigint").alias("interactions")
     )
 
