@@ -114,6 +114,17 @@ EVENTS_BY_TYPE_SQL = R.with_(R.EVENTS) + (
 
 PURCHASE_EVENTS_SQL = R.with_(R.EVENTS) + "SELECT * FROM ev WHERE purchase_id IS NOT NULL"
 
+CATEGORY_CONVERSION_SQL = R.with_(R.EVENTS, R.CURRENT, R.CAST) + (
+    "SELECT c.category, CAST(date_trunc('month', ev.timestamp) AS DATE) AS month, "
+    "count(*) FILTER (WHERE event_type = 'VIEW_PRODUCT') AS views, "
+    "count(*) FILTER (WHERE event_type = 'BUY_PRODUCT') AS buys, "
+    "count(DISTINCT user_id) FILTER (WHERE event_type = 'VIEW_PRODUCT') AS viewers, "
+    "count(DISTINCT user_id) FILTER (WHERE event_type = 'BUY_PRODUCT') AS buyers, "
+    "CASE WHEN count(*) FILTER (WHERE event_type = 'VIEW_PRODUCT') > 0 THEN "
+    "count(*) FILTER (WHERE event_type = 'BUY_PRODUCT') / count(*) FILTER (WHERE event_type = 'VIEW_PRODUCT') "
+    "END AS conversion FROM ev JOIN cast_cur c USING (product_id) WHERE c.category IS NOT NULL GROUP BY ALL"
+)
+
 _EVENT_KEYS = ("user_id", "product_id", "session_id", "event_id")
 
 
@@ -253,3 +264,33 @@ def purchase_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that carry a purchase id, whatever their type."""
     events = tables.read_events(spark, data_dir).where(F.col("purchase_id").isNotNull())
     return curation.unique_events(events)
+
+
+def category_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly view-to-buy funnel per cast category: views, buys, viewers, buyers, conversion.
+
+    Events are first reduced to (user, product, month) counts, which combine
+    map-side; only those rows meet the catalogue. Distinct viewers and buyers
+    are counted over users, so they are not summed across products.
+    """
+    events = curation.unique_events(
+        tables.read_events(spark, data_dir).where(F.col("product_id").isNotNull()),
+        ["user_id", "product_id", "event_type", "timestamp"],
+    )
+    per_user = events.groupBy(
+        "user_id", "product_id", F.trunc(F.to_date("timestamp"), "month").alias("month")
+    ).agg(
+        F.count_if(F.col("event_type") == "VIEW_PRODUCT").alias("v"),
+        F.count_if(F.col("event_type") == "BUY_PRODUCT").alias("b"),
+    )
+    products = curation.castable_products(_current(spark, data_dir)).select("product_id", "category")
+    joined = per_user.join(products, "product_id", "inner")
+    agg = joined.groupBy("category", "month").agg(
+        F.sum("v").cast("bigint").alias("views"),
+        F.sum("b").cast("bigint").alias("buys"),
+        F.count_distinct(F.when(F.col("v") > 0, F.col("user_id"))).alias("viewers"),
+        F.count_distinct(F.when(F.col("b") > 0, F.col("user_id"))).alias("buyers"),
+    )
+    return agg.withColumn(
+        "conversion", F.try_divide(F.col("buys").cast("double"), F.col("views").cast("double"))
+    )
