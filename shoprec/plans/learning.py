@@ -99,7 +99,11 @@ def build_profile_model(
     """
     out = resolve_out_dir(spark, "profile_model", out_dir)
     events = _events(spark, data_dir)
-    train = splits.stratified_split(events).where(F.col("split") == "train")
+    # The split's per-user quota counts every event of the user, product or not.
+    with_user = curation.unique_events(
+        tables.read_events(spark, data_dir).where(F.col("user_id").isNotNull()), ["user_id", "product_id"]
+    )
+    train = splits.stratified_split(with_user).where(F.col("split") == "train")
     scaled = factors.minmax_scale(_pairs(train)).checkpoint(eager=True)
     assignment = learn_segments(scaled, "scaled", n_init=n_init)
     profiles = segments.user_profiles(segment_plans.profile_counts(spark, data_dir, events))
