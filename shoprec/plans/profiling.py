@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoprec.operators import curation, profiling
 from shoprec.plans import reference_sql as R
+from shoprec.plans.popularity import popularity_model
 from shoprec.sources import tables
 from shoprec.sources.written import sub, write_and_reload
 from shoprec.workspace import resolve_out_dir
@@ -294,3 +295,13 @@ def category_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn(
         "conversion", F.try_divide(F.col("buys").cast("double"), F.col("views").cast("double"))
     )
+
+
+def interaction_pivot(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Each active user's event counts on the popularity model's top products, as columns.
+
+    The column list is the model's n products (at most n), collected once.
+    """
+    ids = [r["product_id"] for r in popularity_model(spark, data_dir, n=n).orderBy("rank").collect()]
+    pairs = interaction_counts(spark, data_dir)
+    return profiling.interaction_pivot(pairs, pairs, ids)

@@ -23,6 +23,15 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(path)
 
 
+def read_json_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read one raw table stored as JSON Lines, with its declared schema.
+
+    FAILFAST makes a malformed line an error instead of a row of nulls.
+    Timestamps are ISO-8601 local date-times and are read without a time zone.
+    """
+    return spark.read.schema(schemas.TABLE_SCHEMAS[name]).option("mode", "FAILFAST").json(path)
+
+
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "session_events"), "session_events")
 

@@ -109,3 +109,26 @@ def test_profile_and_evaluation_models_run(spark, request, which, tmp_path):
     popularity_accuracy = result["basic"]
     assert (popularity_accuracy["pairs"], popularity_accuracy["hits"]) == (documented["pairs"], documented["hits"])
     assert result["advanced"]["pairs"] == documented["pairs"]
+
+
+def test_interaction_pivot_matches_pandas(spark, sf0001):
+    wide = profiling.interaction_pivot(spark, sf0001).toPandas().set_index("user_id").sort_index()
+    ids = [int(c.removeprefix("product_")) for c in wide.columns]
+    assert len(ids) == 10
+    pairs = profiling.interaction_counts(spark, sf0001).toPandas()
+    want = pairs.pivot_table(index="user_id", columns="product_id", values="interactions", aggfunc="sum",
+                             fill_value=0).reindex(columns=ids, fill_value=0).sort_index()
+    assert (wide.to_numpy() == want.to_numpy()).all()
+    assert list(wide.index) == list(want.index)
+
+
+def test_json_lines_round_trip(spark, odd, tmp_path):
+    from shoprec.sources import tables
+
+    for name in ("session_events", "catalog", "shop_users", "rec_requests"):
+        parquet = tables.read_table(spark, os.path.join(odd, f"{name}.parquet"), name)
+        path = str(tmp_path / name)
+        parquet.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
+        back = tables.read_json_lines(spark, path, name)
+        assert back.schema == parquet.schema
+        assert back.exceptAll(parquet).count() == 0 and parquet.exceptAll(back).count() == 0
