@@ -71,10 +71,15 @@ def active_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_with_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event with its user's segment."""
+    """Each event with its user's segment.
+
+    Under the fixed rule every user with an event has segment user_id mod 8, so
+    the segment is a column expression and the events need no join; a learned
+    assignment goes through `segments.tag_events`.
+    """
     events = _events(spark, data_dir)
-    return segments.tag_events(events, segments.modulo_assignment(events, SEGMENTS)).select(
-        "event_id", "user_id", "product_id", "group_id"
+    return events.select(
+        "event_id", "user_id", "product_id", F.pmod(F.col("user_id"), F.lit(SEGMENTS)).cast("int").alias("group_id")
     )
 
 
