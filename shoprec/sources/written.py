@@ -10,12 +10,14 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
+    """Write `df` as Parquet at `path`; an existing path is an error, never replaced."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -27,6 +29,21 @@ def write_and_reload(df: DataFrame, path: str, partition_by: Sequence[str] | Non
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """The table at `path`, written from `df` only if it does not exist yet.
+
+    A restarted stream reuses what its first start wrote (for instance the
+    catalogue keys as they stood when the stream started).
+    """
+    spark = df.sparkSession
+    try:
+        existing = spark.read.schema(df.schema).parquet(path)
+        existing.limit(1).collect()
+        return existing
+    except AnalysisException:
+        return write_and_reload(df, path)
+
+
 def write_split(df: DataFrame, path: str, flag: str, values: Sequence[str]) -> dict[str, DataFrame]:
     """Write `df` once, partitioned by the string column `flag`; return each part.
 
