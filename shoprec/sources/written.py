@@ -8,10 +8,10 @@ It also fixes nondeterministic columns (such as response ids) to one value.
 from __future__ import annotations
 
 import posixpath
+import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -29,19 +29,44 @@ def write_and_reload(df: DataFrame, path: str, partition_by: Sequence[str] | Non
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system, as Spark's writers see them."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders inside `path`, sorted; none if it does not exist."""
+    folder, files = _hadoop_path(spark, path)
+    if not files.exists(folder):
+        return []
+    return sorted(s.getPath().getName() for s in files.listStatus(folder) if s.isDirectory())
+
+
+def finished_write(spark: SparkSession, path: str) -> str | None:
+    """The folder below `path` in which `write_once` finished, or None.
+
+    Spark marks a finished write, so what a crash left half-written never counts.
+    """
+    for name in folder_names(spark, path):
+        marker, files = _hadoop_path(spark, sub(path, name, "_SUCCESS"))
+        if files.exists(marker):
+            return sub(path, name)
+    return None
+
+
 def write_once(df: DataFrame, path: str) -> DataFrame:
-    """The table at `path`, written from `df` only if it does not exist yet.
+    """The table kept under `path`, written from `df` only if no earlier write finished.
 
-    A restarted stream reuses what its first start wrote (for instance the
-    catalogue keys as they stood when the stream started).
+    A restarted job reuses what its first start wrote (for instance the catalogue
+    keys as they stood when a stream started). Every attempt writes to a folder
+    of its own, so an interrupted one is neither read nor in the way.
     """
     spark = df.sparkSession
-    try:
-        existing = spark.read.schema(df.schema).parquet(path)
-        existing.limit(1).collect()
-        return existing
-    except AnalysisException:
-        return write_and_reload(df, path)
+    done = finished_write(spark, path)
+    if done:
+        return spark.read.schema(df.schema).parquet(done)
+    return write_and_reload(df, sub(path, f"attempt-{uuid.uuid4().hex}"))
 
 
 def write_split(df: DataFrame, path: str, flag: str, values: Sequence[str]) -> dict[str, DataFrame]:
