@@ -10,9 +10,11 @@ sequence are neighbouring entries of that table.
 Signatures are cut into bands; documents that agree on a band are candidates.
 Equal sets are folded into one representative before that, so copies never make
 pairs. Within a band's bucket every member is first compared with one pivot
-only. The links found join most members of a bucket into one group; those left
-outside are then compared with the other members. Every link is confirmed on
-the full sets.
+only, on the full sets. That gives links, and families of texts that are at least
+half alike. Most members of a family are then in one linked group. Those left
+outside are compared with the rest of the family in blocks, as one product of
+matrices for each pair of blocks; members that are unlike their pivot are
+compared with the others in their bucket.
 
 With 40 bands of 6 coordinates two sets of similarity 0.8 miss each other in
 all bands with a probability of 5 in a million.
@@ -37,6 +39,13 @@ from shoprec.workspace import new_run_dir
 BANDS = 40
 ROWS = 6
 
+#: Hundredths of the union that members of a family share with the text that brought them together.
+HALF_ALIKE = 50
+
+#: Texts that are compared with as many others at once.
+BLOCK_TEXTS = 64
+_COLUMNS_AT_ONCE = 8192
+
 #: Slots of the circle on which the first permutation places word sequences.
 SLOTS = 1 << 20
 _SLOTS_AT_ONCE = 4096
@@ -81,23 +90,76 @@ def _sketches(documents: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs (low, high) whose full sets share `percent` hundredths of their union."""
+def _compared(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs (low, high) that are at least HALF_ALIKE, and whether they share `percent` hundredths of their union."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             ours = shingle_sets(batch["text"], shingle_words)
             theirs = shingle_sets(batch["other_text"], shingle_words)
-            keep = []
+            alike, linked = [], []
             for a, b in zip(ours, theirs):
                 both = np.sort(np.concatenate([a, b]))
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * common >= percent * (len(both) - common))
-            yield batch.select(["low", "high"]).filter(pa.array(keep))
+                linked.append(100 * common >= percent * (len(both) - common))
+                alike.append(linked[-1] or 100 * common >= HALF_ALIKE * (len(both) - common))
+            found = [batch["low"], batch["high"], pa.array(linked, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(found, names=["low", "high", "linked"]).filter(pa.array(alike, pa.bool_()))
 
     low = texts.select(F.col("doc_id").alias("low"), "text")
     high = texts.select(F.col("doc_id").alias("high"), F.col("text").alias("other_text"))
-    return pairs.join(low, "low").join(high, "high").mapInArrow(compare, "low bigint, high bigint")
+    joined = pairs.join(low, "low").join(high, "high").select("low", "high", "text", "other_text")
+    return joined.mapInArrow(compare, "low bigint, high bigint, linked boolean")
+
+
+def _blocks(members: DataFrame, name: str) -> DataFrame:
+    """Members of each family in blocks of about BLOCK_TEXTS texts."""
+    sizes = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("n_blocks"))
+    return (
+        members.join(sizes, "family")
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
+        .groupBy("family", "block")
+        .agg(F.collect_list(F.struct("doc_id", "label", "text")).alias(name))
+        .drop("block")
+    )
+
+
+def _linked_across(members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links between members of a family (family, doc_id, label, text) outside its largest label and all others.
+
+    One link is returned for each member of one block and label of the other.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                ours, theirs = (pa.RecordBatch.from_struct_array(batch[c][row].values) for c in ("outside", "all"))
+                sets = [shingle_sets(x["text"], shingle_words) for x in (ours, theirs)]
+                sizes = [np.array([len(s) for s in x]) for x in sets]
+                known, place = np.unique(np.concatenate([*sets[0], *sets[1]]), return_inverse=True)
+                common = np.zeros((len(sets[0]), len(sets[1])), np.float32)
+                owner = np.repeat(np.arange(len(sets[0]) + len(sets[1])), np.concatenate(sizes))
+                for start in range(0, len(known), _COLUMNS_AT_ONCE):
+                    inside = (place >= start) & (place < start + _COLUMNS_AT_ONCE)
+                    table = np.zeros((len(sets[0]) + len(sets[1]), _COLUMNS_AT_ONCE), np.float32)
+                    table[owner[inside], place[inside] - start] = 1
+                    common += table[: len(sets[0])] @ table[len(sets[0]) :].T
+                union = sizes[0][:, None] + sizes[1][None, :] - common
+                labels = [x["label"].to_numpy() for x in (ours, theirs)]
+                linked = (100 * common >= percent * union) & (labels[0][:, None] != labels[1][None, :])
+                i, j = np.nonzero(linked)
+                _, first = np.unique(np.stack([i, labels[1][j]]), axis=1, return_index=True)
+                a, b = ours["doc_id"].to_numpy()[i[first]], theirs["doc_id"].to_numpy()[j[first]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.minimum(a, b), pa.int64()), pa.array(np.maximum(a, b), pa.int64())], names=["low", "high"]
+                )
+
+    counts = members.groupBy("family", "label").agg(F.count("*").alias("n"))
+    largest = counts.groupBy("family").agg(F.max(F.struct("n", "label")).alias("top"), F.count("*").alias("labels"))
+    split = members.join(largest.where("labels > 1").select("family", F.col("top.label").alias("main")), "family")
+    outside = split.where("label <> main").drop("main")
+    pairs = _blocks(outside, "outside").join(_blocks(split.drop("main"), "all"), "family").drop("family")
+    return pairs.mapInArrow(compare, "low bigint, high bigint")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -143,32 +205,30 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
         return pairs.distinct().join(low, "low").join(high, "high").where(fits).select("low", "high")
 
     first = buckets.where("doc_id > pivot").select(F.col("pivot").alias("low"), F.col("doc_id").alias("high"))
-    links = write_and_reload(
-        _confirmed(alike_in_size(first), texts, shingle_words, percent), sub(run, "links")
-    )
-    groups = connected_components(links)
-
-    # The rest of each bucket: members outside its largest group meet the members of other groups.
-    labelled = write_and_reload(
-        buckets.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-            "bucket", "doc_id", "pivot", F.coalesce("component", "doc_id").alias("label")
-        ),
-        sub(run, "labelled"),
-    )
-    counts = labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"))
-    largest = counts.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("top"), F.count("*").alias("labels"))
-    split = largest.where("labels > 1").select("bucket", F.col("top.label").alias("main"))
-    outside = labelled.join(split, "bucket").where("label <> main").select(
-        "bucket", F.col("doc_id").alias("outsider"), F.col("label").alias("outsider_label"), "pivot"
+    alike = write_and_reload(_compared(alike_in_size(first), texts, shingle_words, percent), sub(run, "alike"))
+    links = alike.where("linked").select("low", "high")
+    groups = connected_components(links).withColumnRenamed("component", "label")
+    families = connected_components(alike.select("low", "high")).withColumnRenamed("component", "family")
+
+    related = families.select("node", "family").union(families.select("family", "family").distinct())
+    labelled = related.join(groups, "node", "left").select(
+        "family", F.col("node").alias("doc_id"), F.coalesce("label", "node").alias("label")
     )
+    across = _linked_across(labelled.join(texts, "doc_id"), shingle_words, percent)
+
+    # Members that are not even half like the pivot of their bucket may still be linked with others in it.
+    known = alike.select(F.col("low").alias("pivot"), F.col("high").alias("doc_id"))
+    unlike = buckets.where("doc_id > pivot").join(known, ["pivot", "doc_id"], "left_anti")
+    near_size = f"100 * least(n_other, n_shingles) >= {percent} * greatest(n_other, n_shingles)"
     second = (
-        outside.join(labelled.drop("pivot"), "bucket")
-        .where("label <> outsider_label and doc_id <> pivot and outsider <> pivot")
-        .select(F.least("outsider", "doc_id").alias("low"), F.greatest("outsider", "doc_id").alias("high"))
-    )
-    more = write_and_reload(
-        _confirmed(alike_in_size(second), texts, shingle_words, percent), sub(run, "more_links")
+        unlike.select("bucket", F.col("pivot").alias("tried"), F.col("doc_id").alias("other"), F.col("n_shingles").alias("n_other"))
+        .join(buckets.select("bucket", "doc_id", "n_shingles"), "bucket")
+        .where(f"doc_id <> other and doc_id <> tried and {near_size}")
+        .select(F.least("other", "doc_id").alias("low"), F.greatest("other", "doc_id").alias("high"))
+        .distinct()
     )
+    rest = _compared(second, texts, shingle_words, percent).where("linked").select("low", "high")
+    more = write_and_reload(across.union(rest), sub(run, "more_links"))
     groups = connected_components(links.union(more))
 
     grouped = members.join(groups, F.col("representative") == F.col("node"), "left").select(
