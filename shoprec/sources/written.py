@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
     """Write `df` as Parquet at `path`; an existing path is an error, never replaced."""
@@ -23,9 +26,24 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     writer.parquet(path)
 
 
+@contextmanager
+def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete a write's shuffle files as soon as it has ended, not when memory runs low."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, None)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP_CONF)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+
+
 def write_and_reload(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Write `df` as Parquet at `path` and return the written table."""
-    write_table(df, path, partition_by)
+    with _shuffle_files_released(df.sparkSession):
+        write_table(df, path, partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
