@@ -165,7 +165,7 @@ def repeated_passages(documents: DataFrame, window_words: int = 20) -> DataFrame
             yield pa.RecordBatch.from_arrays([batch["doc_id"], factors], names=["doc_id", "factors"])
 
     grouped = matches.groupBy("doc_id").agg(F.collect_list("match").alias("matches"))
-    return grouped.mapInArrow(parse, f"doc_id bigint, factors {_FACTORS}")
+    return write_and_reload(grouped.mapInArrow(parse, f"doc_id bigint, factors {_FACTORS}"), sub(run, "factors"))
 
 
 def without_repeated_passages(documents: DataFrame, window_words: int = 20) -> DataFrame:
