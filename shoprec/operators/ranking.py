@@ -32,9 +32,12 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 GROUP_LIMIT = 1_000_000
 
 
-def _window_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column], rank_col: str,
+def rank_in_small_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column], rank_col: str,
                  size_col: str | None) -> DataFrame:
-    """Row number per group with a window; for groups known to be bounded."""
+    """Add a 1-based row number per group, and its row count as `size_col`, in one shuffle.
+
+    A group lies in one task, so this is for groups that stay small by nature, such as visits.
+    """
     w = Window.partitionBy(*keys).orderBy(*order)
     out = df.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
     if size_col:
@@ -101,14 +104,14 @@ def rank_within(
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size"))
     heavy = sizes.where(F.col("__size") > group_limit).drop("__size").collect()
     if not heavy:
-        return _window_rank(df, keys, order, rank_col, size_col)
+        return rank_in_small_groups(df, keys, order, rank_col, size_col)
     if not keys:
         return _sorted_rank(df, keys, order, rank_col, size_col, num_partitions)
     heavy_keys = F.broadcast(spark.createDataFrame(heavy, df.select(*keys).schema))
     cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(heavy_keys[k]) for k in keys])
     big = df.join(heavy_keys, cond, "left_semi")
     small = df.join(heavy_keys, cond, "left_anti")
-    return _window_rank(small, keys, order, rank_col, size_col).unionByName(
+    return rank_in_small_groups(small, keys, order, rank_col, size_col).unionByName(
         _sorted_rank(big, keys, order, rank_col, size_col, num_partitions)
     )
 

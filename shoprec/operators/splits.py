@@ -1,8 +1,8 @@
 """Train/test splits: session holdout windows and a per-user stratified split.
 
-Positions inside a session or a user's history come from the skew-proof
-`rank_within`, so a session or a user holding a large share of all events is
-numbered across many tasks. Random choices are seeded hashes of keys, so a
+Sessions are short, so their events are numbered in one shuffle. Positions inside
+a user's history come from the skew-proof `rank_within`, so a user with a large
+share of all events is numbered across many tasks. Random choices are seeded hashes of keys, so a
 split never depends on file order or partitioning.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoprec.functions.hashing import seeded_hash
-from shoprec.operators.ranking import rank_within
+from shoprec.operators.ranking import rank_in_small_groups, rank_within
 
 
 def session_sizes(events: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def split_sessions(events: DataFrame, n_min: int = 8, seed: int = 42, window: in
     events starting at md5-hash(seed, session_id) mod (n - window + 1); those
     are 'test', every other event is 'train'.
     """
-    ranked = rank_within(
+    ranked = rank_in_small_groups(
         events, ["session_id"], [F.col("timestamp").asc(), F.col("event_id").asc()], "_rank", "session_events"
     )
     n = F.col("session_events")

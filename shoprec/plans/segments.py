@@ -146,19 +146,25 @@ def user_recommendations_batch(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def save_segment_tables(assignment: DataFrame, lists: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Write the assignment and list tables and their JSON documents under `out`."""
-    saved_assignment = write_and_reload(assignment, sub(out, "assignment"))
-    saved_lists = write_and_reload(lists, sub(out, "lists"))
+    """Write the assignment and list tables under `out`."""
+    return write_and_reload(assignment, sub(out, "assignment")), write_and_reload(lists, sub(out, "lists"))
+
+
+def save_segment_documents(assignment: DataFrame, lists: DataFrame, out: str) -> None:
+    """Write the tables and, from them, the two JSON documents that other systems read.
+
+    A document is one row, so it suits models whose users fit in memory.
+    """
+    saved_assignment, saved_lists = save_segment_tables(assignment, lists, out)
     model_json.save_segment_documents(
         saved_assignment, saved_lists, sub(out, "user_to_group.json"), sub(out, "group_recommendations.json")
     )
-    return saved_assignment, saved_lists
 
 
 def save_segment_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the segment model as two JSON documents; return (name, document)."""
     out = resolve_out_dir(spark, "segment_model", out_dir)
-    save_segment_tables(active_assignment(spark, data_dir), segment_lists(spark, data_dir), out)
+    save_segment_documents(active_assignment(spark, data_dir), segment_lists(spark, data_dir), out)
     user_doc = model_json.read_document(spark, sub(out, "user_to_group.json"))
     lists_doc = model_json.read_document(spark, sub(out, "group_recommendations.json"))
     return user_doc.select(F.lit("user_to_group").alias("name"), "document").unionByName(
@@ -169,7 +175,7 @@ def save_segment_model(spark: SparkSession, data_dir: str, out_dir: str | None =
 def load_segment_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the segment model, then restore its lists (and assignment table) from JSON."""
     out = resolve_out_dir(spark, "segment_model", out_dir)
-    save_segment_tables(active_assignment(spark, data_dir), segment_lists(spark, data_dir), out)
+    save_segment_documents(active_assignment(spark, data_dir), segment_lists(spark, data_dir), out)
     write_and_reload(model_json.load_assignment(spark, sub(out, "user_to_group.json")), sub(out, "restored_assignment"))
     return model_json.load_group_lists(spark, sub(out, "group_recommendations.json"))
 
