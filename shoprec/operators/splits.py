@@ -8,7 +8,7 @@ split never depends on file order or partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoprec.functions.hashing import seeded_hash
@@ -20,6 +20,23 @@ def session_sizes(events: DataFrame) -> DataFrame:
     return events.groupBy("session_id").agg(F.count(F.lit(1)).alias("events"))
 
 
+def session_gaps(events: DataFrame) -> DataFrame:
+    """(event_id, session_id, previous_event_id, gap_seconds) for events with a predecessor in their session.
+
+    The difference is taken between local timestamps, so no time zone's clock
+    change shows up as a gap.
+    """
+    order = Window.partitionBy("session_id").orderBy("timestamp", "event_id")
+    before = events.select(
+        "event_id",
+        "session_id",
+        F.lag("event_id").over(order).alias("previous_event_id"),
+        (F.col("timestamp") - F.lag("timestamp").over(order)).alias("gap"),
+    ).where(F.col("previous_event_id").isNotNull())
+    seconds = F.expr("cast(cast(cast(gap as interval second) as decimal(18, 6)) as double)")
+    return before.withColumn("gap_seconds", seconds).drop("gap")
+
+
 def long_session_events(events: DataFrame, n_min: int = 8) -> DataFrame:
     """Events of sessions with strictly more than `n_min` events."""
     long_ids = session_sizes(events).where(F.col("events") > n_min).select("session_id")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from shoprec.operators import clustering, curation, evaluation, factors, popularity, profiling, segments, splits
 from shoprec.plans import reference_sql as R
+from shoprec.plans import popularity as popularity_plans
 from shoprec.plans import segments as segment_plans
+from shoprec.plans import serving
 from shoprec.plans.splits import events_with_split
 from shoprec.sources import tables
 from shoprec.sources.written import sub, write_and_reload
@@ -145,3 +147,31 @@ def evaluate_models(spark: SparkSession, data_dir: str, out_dir: str | None = No
         F.lit("advanced").alias("model"), "*"
     )
     return basic_row.unionByName(advanced_row)
+
+
+def segment_sizes(spark: SparkSession, data_dir: str, n_init: int = 50) -> DataFrame:
+    """Users and events per learned segment; one huge segment beside single users shows a poor clustering."""
+    pairs = _pairs(_events(spark, data_dir)).checkpoint(eager=True)
+    per_user = pairs.groupBy("user_id").agg(F.sum("interactions").alias("events"))
+    return learn_segments(pairs, n_init=n_init).join(per_user, "user_id").groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("events").alias("events")
+    )
+
+
+def serve_saved_models(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Answer the request table from the models saved in `model_dir`, without fitting anything again.
+
+    `model_dir` holds what `build_popularity_model` saved under `popularity` and
+    `build_segment_model` under `segments`; without it, both are built first.
+    """
+    if model_dir is None:
+        model_dir = resolve_out_dir(spark, "saved_models", None)
+        popularity_plans.build_popularity_model(spark, data_dir, sub(model_dir, "popularity"))
+        build_segment_model(spark, data_dir, sub(model_dir, "segments"))
+    models = serving.load_serving_models(
+        spark, sub(model_dir, "popularity", "model"), sub(model_dir, "segments", "assignment"),
+        sub(model_dir, "segments", "lists"),
+    )
+    return serving.serve_table(spark, data_dir, models, resolve_out_dir(spark, "serve_saved", out_dir))

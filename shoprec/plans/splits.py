@@ -39,6 +39,12 @@ STRATIFIED_SPLIT_SQL = R.with_(
     "count(*) OVER (PARTITION BY user_id) AS n FROM g)",
 ) + "SELECT event_id, user_id, CASE WHEN rn <= floor(0.2 * n + 0.5) THEN 'test' ELSE 'train' END AS split FROM r"
 
+SESSION_GAPS_SQL = R.with_(R.EVENTS) + (
+    "SELECT event_id, session_id, lag(event_id) OVER w AS previous_event_id, "
+    "date_diff('microsecond', lag(timestamp) OVER w, timestamp) / 1e6 AS gap_seconds FROM ev "
+    "WINDOW w AS (PARTITION BY session_id ORDER BY timestamp, event_id) QUALIFY previous_event_id IS NOT NULL"
+)
+
 
 def events_with_split(spark: SparkSession, data_dir: str, n_min: int = 8, seed: int = 42) -> DataFrame:
     """Every event (one per event_id) with its session position and split label."""
@@ -52,6 +58,12 @@ def session_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.session_sizes(events)
 
 
+def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds from each event's predecessor in its session, to check that session ids fit the activity."""
+    events = curation.unique_events(tables.read_events(spark, data_dir), ["session_id", "timestamp"])
+    return splits.session_gaps(events)
+
+
 def long_session_events(spark: SparkSession, data_dir: str, n_min: int = 8) -> DataFrame:
     """Events of sessions with more than `n_min` events."""
     events = curation.unique_events(tables.read_events(spark, data_dir))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from shoprec.operators import clustering, factors
-from shoprec.plans import learning
+from shoprec.plans import learning, popularity, profiling
 
 
 def _dense(pdf, value):
@@ -111,3 +111,23 @@ def test_segment_model_lists_follow_the_assignment(spark, sf0001, n_init, tmp_pa
     assignment = spark.read.parquet(str(tmp_path / "m" / "assignment"))
     assert lists.where("rank > 10").count() == 0
     assert set(r["group_id"] for r in lists.collect()) <= set(r["group_id"] for r in assignment.collect())
+
+
+def test_saved_models_are_served_again_without_change(spark, sf0001, tmp_path):
+    models, out = str(tmp_path / "models"), str(tmp_path / "out")
+    popularity.build_popularity_model(spark, sf0001, models + "/popularity")
+    learning.build_segment_model(spark, sf0001, models + "/segments", n_init=2)
+    first = learning.serve_saved_models(spark, sf0001, models, out + "1").drop("id", "date")
+    again = learning.serve_saved_models(spark, sf0001, models, out + "2").drop("id", "date")
+    assert first.exceptAll(again).count() == again.exceptAll(first).count() == 0
+    active = {r["user_id"] for r in spark.read.parquet(models + "/segments/assignment").collect()}
+    advanced = first.where("model = 'advanced' and status in (200, 404)").collect()
+    assert advanced and all((r["message"] == "unknown user!") == (r["user_id"] not in active) for r in advanced)
+
+
+def test_segment_sizes_add_up(spark, sf0001):
+    sizes = learning.segment_sizes(spark, sf0001, n_init=2).collect()
+    pairs = profiling.interaction_counts(spark, sf0001)
+    assert sorted(r["group_id"] for r in sizes) == list(range(len(sizes)))
+    assert sum(r["users"] for r in sizes) == pairs.select("user_id").distinct().count()
+    assert sum(r["events"] for r in sizes) == sum(r["interactions"] for r in pairs.collect())
