@@ -3,12 +3,11 @@
 A window `row_number()` sends every row of a group to one task. That is fine
 for bounded groups (a session window of three rows, a top ten per segment,
 which Spark pre-limits before the shuffle), but not for an unlimited ranking
-where one key can hold a third of all rows. `rank_within` therefore routes
-groups by their size: ordinary groups go through a window, and groups above a
-size bound are sorted by range partitioning, numbered inside each sorted
-partition, and shifted by per-(partition, group) offsets computed from a small
-table of block counts. That path costs one range shuffle, one checkpoint write
-and one join, and no task ever holds more than its range partition.
+where one key can hold a third of all rows. `rank_within` therefore sorts all
+rows by range partitioning, numbers them inside each sorted partition, and
+shifts the numbers by offsets per partition and group, computed from a small
+table of block counts. That costs one range shuffle, one checkpoint write and
+one join, and no task ever holds more than its range partition.
 """
 
 from __future__ import annotations
@@ -29,9 +28,6 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return joined.select(left["*"], *[right[c] for c in right.columns if c not in keys])
 
 
-GROUP_LIMIT = 1_000_000
-
-
 def rank_in_small_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column], rank_col: str,
                  size_col: str | None) -> DataFrame:
     """Add a 1-based row number per group, and its row count as `size_col`, in one shuffle.
@@ -45,9 +41,19 @@ def rank_in_small_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Col
     return out
 
 
-def _sorted_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column], rank_col: str,
-                 size_col: str | None, num_partitions: int | None) -> DataFrame:
-    """Row number per group by range partitioning, for groups of any size.
+def rank_within(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    rank_col: str = "rank",
+    size_col: str | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add a 1-based row number per group of `keys`, in `order`, for groups of any size.
+
+    `order` must be a total order within each group (end it with a unique
+    column) for the numbering to be deterministic. With `size_col`, the group's
+    row count is added too. No keys means one global numbering.
 
     The sorted, tagged rows are checkpointed once (to the cluster's checkpoint
     folder): range bounds come from sampling, so two evaluations of the same
@@ -80,42 +86,6 @@ def _sorted_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ra
     return out.drop("__part", "__row", "__first", "__n", "__before")
 
 
-def rank_within(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    rank_col: str = "rank",
-    size_col: str | None = None,
-    num_partitions: int | None = None,
-    group_limit: int = GROUP_LIMIT,
-) -> DataFrame:
-    """Add a 1-based row number per group of `keys`, in `order`.
-
-    `order` must be a total order within each group (end it with a unique
-    column) for the numbering to be deterministic. With `size_col`, the group's
-    row count is added too. No keys means one global numbering.
-
-    Group sizes are counted first (a map-side combined aggregate). Groups of at
-    most `group_limit` rows are numbered by a window; the few larger ones (at
-    most rows / group_limit of them, so their keys are broadcast) are numbered
-    by a distributed sort, so no task ever holds a whole large group.
-    """
-    spark = df.sparkSession
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size"))
-    heavy = sizes.where(F.col("__size") > group_limit).drop("__size").collect()
-    if not heavy:
-        return rank_in_small_groups(df, keys, order, rank_col, size_col)
-    if not keys:
-        return _sorted_rank(df, keys, order, rank_col, size_col, num_partitions)
-    heavy_keys = F.broadcast(spark.createDataFrame(heavy, df.select(*keys).schema))
-    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(heavy_keys[k]) for k in keys])
-    big = df.join(heavy_keys, cond, "left_semi")
-    small = df.join(heavy_keys, cond, "left_anti")
-    return rank_in_small_groups(small, keys, order, rank_col, size_col).unionByName(
-        _sorted_rank(big, keys, order, rank_col, size_col, num_partitions)
-    )
-
-
 def exact_percentiles(df: DataFrame, value_col: str, probs: Sequence[float]) -> DataFrame:
     """One row with column `p<i>` per probability: linear-interpolated percentiles.
 

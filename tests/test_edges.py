@@ -119,8 +119,8 @@ def test_large_groups_rank_like_a_window(spark):
     order = [F.desc("v"), F.asc("id")]
     want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     want = {(r["id"], r["rank"]) for r in want.collect()}
-    for limit in (10, 100, 10_000):
-        got = ranking.rank_within(df, ["g"], order, "rank", "size", num_partitions=7, group_limit=limit)
+    for partitions in (1, 7, 50):
+        got = ranking.rank_within(df, ["g"], order, "rank", "size", num_partitions=partitions)
         rows = got.collect()
         assert {(r["id"], r["rank"]) for r in rows} == want
         sizes = {}
@@ -131,7 +131,7 @@ def test_large_groups_rank_like_a_window(spark):
 
 def test_global_ranking_and_exact_percentiles(spark):
     df = _with_heavy_group(spark)
-    got = ranking.rank_within(df, [], [F.asc("id")], "r", group_limit=5)
+    got = ranking.rank_within(df, [], [F.asc("id")], "r", num_partitions=5)
     assert sorted(r["r"] for r in got.collect()) == list(range(1, df.count() + 1))
     vals = np.array([r["v"] for r in df.collect()])
     p = ranking.exact_percentiles(df, "v", [0.25, 0.5, 0.8]).collect()[0]
