@@ -14,6 +14,7 @@ from shoprec.operators import curation
 from shoprec.plans import reference_sql as R
 from shoprec.schemas import EVENT_COLUMNS
 from shoprec.sources import tables
+from shoprec.sources.event_lines import parse_lines
 from shoprec.sources.written import sub, write_and_reload, write_split
 from shoprec.workspace import resolve_out_dir
 
@@ -75,3 +76,15 @@ def curate_users(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out = resolve_out_dir(spark, "curate_users", out_dir)
     users = curation.unique_users(tables.read_users(spark, data_dir))
     return write_and_reload(users, sub(out, "users"))
+
+
+def import_event_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed events from a JSON Lines export of the click log.
+
+    A line that is not one complete event is set aside unchanged: the run's
+    `lines` table holds such lines under outcome=rejected.
+    """
+    out = resolve_out_dir(spark, "import_event_lines", out_dir)
+    parts = write_split(parse_lines(tables.read_event_lines(spark, data_dir)), sub(out, "lines"), "outcome",
+                        ["loaded", "rejected"])
+    return parts["loaded"].drop("line")

@@ -61,6 +61,20 @@ SUCCESS_THRESHOLD_SQL = "WITH " + _TRAIN_MODEL + ", " + _PAIRS + (
     "(accuracy / 100) >= (41 / NULLIF(daily_views, 0)) AS passed FROM dv, acc"
 )
 
+ONLINE_HIT_RATE_SQL = R.with_(
+    R.EVENTS, R.CURRENT, R.CAST,
+    "lists AS (SELECT DISTINCT * FROM served_lists WHERE recommendations IS NOT NULL)",
+    "nxt AS (SELECT response_id, event_id, ev.product_id FROM lists JOIN ev USING (session_id) "
+    "WHERE ev.timestamp > served_at "
+    "QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY ev.timestamp, event_id) = 1)",
+    "marked AS (SELECT model, category, event_id IS NOT NULL AS followed, "
+    "coalesce(list_contains(recommendations, nxt.product_id), false) AS hit FROM lists "
+    "LEFT JOIN nxt USING (response_id) LEFT JOIN cast_cur c ON c.product_id = lists.product_id)",
+) + (
+    "SELECT model, category, count(*) AS responses, count(*) FILTER (WHERE followed) AS followed, "
+    "count(*) FILTER (WHERE hit) AS hits, count(*) FILTER (WHERE hit) / count(*) AS hit_ratio FROM marked GROUP BY ALL"
+)
+
 
 def _current_castable(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.castable_products(curation.latest_listings(tables.read_catalog(spark, data_dir)))
@@ -118,3 +132,19 @@ def success_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.crossJoin(acc).select(
         "daily_views", alpha.alias("alpha"), hit_ratio.alias("hit_ratio"), (hit_ratio >= alpha).alias("passed")
     )
+
+
+def online_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often users went on to a product that had just been recommended, per model and category browsed."""
+    columns = ["response_id", "served_at", "session_id", "product_id", "model", "recommendations"]
+    served = tables.read_served_lists(spark, data_dir).where(F.col("recommendations").isNotNull())
+    events = curation.unique_events(tables.read_events(spark, data_dir), ["session_id", "timestamp", "product_id"])
+    followed = evaluation.next_events(served.select(*columns).distinct(), events)
+    browsed = followed.join(_current_castable(spark, data_dir).select("product_id", "category"), "product_id", "left")
+    hit = F.array_contains("recommendations", F.col("next_event.product_id"))
+    return browsed.groupBy("model", "category").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count("next_event").alias("followed"),
+        F.count_if(hit).alias("hits"),
+        (F.count_if(hit) / F.count(F.lit(1))).alias("hit_ratio"),
+    )

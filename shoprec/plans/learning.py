@@ -5,6 +5,9 @@ on held-out session windows.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,62 +94,152 @@ def build_segment_model(spark: SparkSession, data_dir: str, out_dir: str | None
     return saved_lists
 
 
+def profile_model(spark: SparkSession, data_dir: str, events: DataFrame, n_init: int = 1000):
+    """(assignment, user profiles, segment rankings) of the profile model fit on `events`.
+
+    `events` holds event_id, user_id and product_id. Segments come from min-max
+    scaled counts of its stratified training split, whose quota per user counts
+    every event, product or not; profiles use all of it. Users outside the
+    assignment add nothing.
+    """
+    events = events.where(F.col("user_id").isNotNull())
+    train = splits.stratified_split(events).where(F.col("split") == "train")
+    assignment = learn_segments(factors.minmax_scale(_pairs(train)), "scaled", n_init=n_init)
+    profiles = segments.user_profiles(segment_plans.profile_counts(spark, data_dir, events)).checkpoint(eager=True)
+    return assignment, profiles, segments.segment_profile_ranking(profiles, assignment)
+
+
 def build_profile_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_init: int = 1000
 ) -> DataFrame:
-    """Fit the profile model and save its assignment, user profiles and segment rankings.
-
-    Segments come from min-max scaled counts of the stratified training split;
-    profiles use all events. Users outside the assignment add nothing.
-    """
+    """Fit the profile model on all events and save its assignment, user profiles and segment rankings."""
     out = resolve_out_dir(spark, "profile_model", out_dir)
-    events = _events(spark, data_dir)
-    # The split's per-user quota counts every event of the user, product or not.
-    with_user = curation.unique_events(
-        tables.read_events(spark, data_dir).where(F.col("user_id").isNotNull()), ["user_id", "product_id"]
-    )
-    train = splits.stratified_split(with_user).where(F.col("split") == "train")
-    scaled = factors.minmax_scale(_pairs(train)).checkpoint(eager=True)
-    assignment = learn_segments(scaled, "scaled", n_init=n_init)
-    profiles = segments.user_profiles(segment_plans.profile_counts(spark, data_dir, events))
-    rankings = segments.segment_profile_ranking(profiles, assignment)
-    segment_plans.save_profile_tables(assignment, profiles, rankings, out)
+    events = curation.unique_events(tables.read_events(spark, data_dir), ["user_id", "product_id"])
+    segment_plans.save_profile_tables(*profile_model(spark, data_dir, events, n_init), out)
     return spark.read.parquet(sub(out, "rankings"))
 
 
-def evaluate_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_init: int = 50) -> DataFrame:
-    """Fit both models on the training events and score them on the same held-out windows."""
-    out = resolve_out_dir(spark, "evaluate_models", out_dir)
+def _written_windows(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """The training events, and the next-item pairs of the held-out windows, from one written split."""
     split = write_and_reload(events_with_split(spark, data_dir), sub(out, "split"))
-    train = split.where(F.col("split") == "train")
-    test = split.where(F.col("split") == "test")
     castable = segment_plans.castable_products(spark, data_dir)
-    pairs = evaluation.next_event_pairs(test, castable)
+    pairs = evaluation.next_event_pairs(split.where(F.col("split") == "test"), castable)
+    return split.where(F.col("split") == "train").select("event_id", "user_id", "product_id"), pairs
+
 
+def _popular_score(spark: SparkSession, data_dir: str, train: DataFrame, pairs: DataFrame) -> DataFrame:
     current = curation.latest_listings(tables.read_catalog(spark, data_dir))
-    basic = popularity.top_products(
-        popularity.scored_products(current, popularity.product_popularity(train.select("event_id", "product_id"))), 10
+    model = popularity.top_products(popularity.scored_products(current, popularity.product_popularity(train)), 10)
+    return evaluation.popular_hits(pairs, model).select(F.lit("basic").alias("model"), "*")
+
+
+def _segment_score(
+    spark: SparkSession, data_dir: str, train: DataFrame, pairs: DataFrame, out: str, n_init: int
+) -> DataFrame:
+    complete = train.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+    assignment, lists = segment_plans.save_segment_tables(*segment_model(spark, data_dir, complete, n_init), out)
+    return evaluation.segment_hits(pairs, assignment, lists).select(F.lit("advanced").alias("model"), "*")
+
+
+def evaluate_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_init: int = 50) -> DataFrame:
+    """Fit both models on the training events and score them on the same held-out windows."""
+    out = resolve_out_dir(spark, "evaluate_models", out_dir)
+    train, pairs = _written_windows(spark, data_dir, out)
+    return _popular_score(spark, data_dir, train, pairs).unionByName(
+        _segment_score(spark, data_dir, train, pairs, sub(out, "advanced"), n_init)
     )
-    basic_row = evaluation.popular_hits(pairs, basic).select(F.lit("basic").alias("model"), "*")
 
-    train_events = train.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()).select(
-        "event_id", "user_id", "product_id"
+
+def release_best_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    n_init: int = 50,
+    profile_n_init: int = 1000,
+    further_models: Mapping[str, tuple[DataFrame, DataFrame]] | None = None,
+) -> DataFrame:
+    """Score every recommender on the same held-out windows and publish the best one, fit again on all events.
+
+    `further_models` maps names to models fit elsewhere on the training events, as
+    (user_id, group_id) and (group_id, category, product_id) tables. They are
+    scored the same way; if one of them wins, its tables are published as they
+    are. The winner's tables lie in `released/<model>` of the run's folder.
+    """
+    out = resolve_out_dir(spark, "release_best_model", out_dir)
+    further = dict(further_models or {})
+    train, pairs = _written_windows(spark, data_dir, out)
+    scores = _popular_score(spark, data_dir, train, pairs).unionByName(
+        _segment_score(spark, data_dir, train, pairs, sub(out, "advanced"), n_init)
+    )
+    segment_plans.save_profile_tables(*profile_model(spark, data_dir, train, profile_n_init), sub(out, "profile"))
+    profile = (
+        spark.read.parquet(sub(out, "profile", "assignment")),
+        spark.read.parquet(sub(out, "profile", "rankings")).where("rank <= 10"),
+    )
+    for name, model in {"profile": profile, **further}.items():
+        scores = scores.unionByName(evaluation.segment_hits(pairs, *model).select(F.lit(name).alias("model"), "*"))
+    scores = write_and_reload(scores, sub(out, "scores"))
+    best = scores.where("pairs > 0").orderBy(F.desc("accuracy"), "model").first()
+    if best:
+        released = sub(out, "released", best["model"])
+        if best["model"] in further:
+            segment_plans.save_segment_tables(*further[best["model"]], released)
+        elif best["model"] == "basic":
+            popularity_plans.build_popularity_model(spark, data_dir, released)
+        elif best["model"] == "advanced":
+            build_segment_model(spark, data_dir, released, n_init)
+        else:
+            build_profile_model(spark, data_dir, released, profile_n_init)
+    return scores.withColumn("released", F.col("model") == F.lit(best["model"]) if best else F.lit(False))
+
+
+def place_new_users(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: str = "2022-10-01 00:00:00",
+    n_init: int = 50,
+) -> DataFrame:
+    """Give users who first appear at `cutoff` or later a segment of the model fit on the events before it.
+
+    Saves the model's assignment, product directions and segment means, then adds
+    the new users to the assignment; known users and the means stay as they are.
+    Events on products that the model doesn't know don't count.
+    """
+    out = resolve_out_dir(spark, "place_new_users", out_dir)
+    complete = tables.read_events(spark, data_dir).where(
+        F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+    )
+    events = curation.unique_events(complete, ["user_id", "product_id", "timestamp"])
+    early = F.col("timestamp") < F.lit(cutoff).cast("timestamp_ntz")
+    sigma, users, items = factors.truncated_svd(_pairs(events.where(early)), "interactions", RANK)
+    assigned = clustering.kmeans_assignment(users, "user_id", "factors", k=SEGMENTS, n_init=n_init)
+    known = write_and_reload(assigned, sub(out, "assignment"))
+    scale = [1.0 / s if s > 0 else 0.0 for s in sigma]
+    directions = write_and_reload(
+        items.select("product_id", *[(F.col("factors")[j] * f).alias(f"v{j}") for j, f in enumerate(scale)]),
+        sub(out, "directions"),
     )
-    assignment, lists = segment_model(spark, data_dir, train_events, n_init)
-    lists = write_and_reload(lists, sub(out, "advanced_lists"))
-    assignment = write_and_reload(assignment, sub(out, "advanced_assignment"))
-    listed = lists.select("group_id", "category", F.col("product_id").alias("_hit_id"))
-    tagged = pairs.join(assignment, "user_id", "left")
-    scored = tagged.join(
-        F.broadcast(listed),
-        (tagged.group_id == listed.group_id) & (tagged.category == listed.category)
-        & (tagged.next_product_id == listed._hit_id),
-        "left",
+    means = write_and_reload(
+        users.join(known, "user_id").groupBy("group_id").agg(
+            F.array(*[F.avg(F.col("factors")[j]) for j in range(len(sigma))]).alias("mean")
+        ),
+        sub(out, "means"),
     )
-    advanced_row = evaluation.hit_rate(scored, F.col("_hit_id").isNotNull()).select(
-        F.lit("advanced").alias("model"), "*"
+    segment_means = means.orderBy("group_id").collect()
+    if not segment_means:
+        return known
+    counts = _pairs(events.where(~early).join(known, "user_id", "left_anti")).join(directions, "product_id", "left")
+    placed = counts.groupBy("user_id").agg(
+        F.sum(F.when(F.col("v0").isNotNull(), F.col("interactions")).otherwise(0)).alias("interactions"),
+        F.array(
+            *[F.coalesce(F.sum(F.col("interactions") * F.col(f"v{j}")), F.lit(0.0)) for j in range(len(sigma))]
+        ).alias("factors"),
     )
-    return basic_row.unionByName(advanced_row)
+    placed = clustering.nearest(placed, np.array([r["mean"] for r in segment_means]), "factors", "group_id")
+    placed = write_and_reload(placed.select("user_id", "group_id", "interactions"), sub(out, "new_users"))
+    placed.select("user_id", "group_id").write.mode("append").parquet(sub(out, "assignment"))
+    return placed
 
 
 def segment_sizes(spark: SparkSession, data_dir: str, n_init: int = 50) -> DataFrame:

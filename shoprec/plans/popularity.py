@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoprec.operators import curation, popularity
+from shoprec.operators import curation, popularity, related
 from shoprec.plans import reference_sql as R
 from shoprec.sources import model_json, tables
 from shoprec.sources.written import sub, write_and_reload
@@ -39,6 +39,19 @@ CATEGORY_RANKING_SQL = R.with_(R.EVENTS, R.POPULARITY, R.CURRENT, R.CAST, R.PRIO
     "WHERE c.category IS NOT NULL"
 )
 
+RELATED_PRODUCTS_SQL = R.with_(
+    "inside AS (SELECT DISTINCT session_id, product_id FROM session_events WHERE product_id IN "
+    "(SELECT product_id FROM catalog))",
+    "visits AS (SELECT product_id, count(*) AS n FROM inside GROUP BY product_id)",
+    "pairs AS (SELECT a.product_id, b.product_id AS related_product_id, count(*) AS sessions FROM inside a "
+    "JOIN inside b ON a.session_id = b.session_id AND a.product_id <> b.product_id GROUP BY ALL)",
+    "alike AS (SELECT pairs.*, sessions / (a.n + b.n - sessions) AS similarity FROM pairs "
+    "JOIN visits a USING (product_id) JOIN visits b ON b.product_id = related_product_id)",
+) + (
+    "SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, "
+    "related_product_id) AS INTEGER) AS rank, related_product_id, sessions, similarity FROM alike QUALIFY rank <= 10"
+)
+
 _HOT = "hot AS (SELECT * FROM pop WHERE events > (SELECT quantile_cont(events, 0.95) FROM pop))"
 
 HOT_PRODUCT_EVENTS_SQL = R.with_(R.EVENTS, R.POPULARITY, _HOT) + (
@@ -203,3 +216,10 @@ def recommend_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     requests = tables.read_requests(spark, data_dir).select("request_id").distinct()
     return requests.crossJoin(F.broadcast(ids))
+
+
+def related_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For each listed product, the n products that share the most of its visits, to show beside it."""
+    listed = tables.read_catalog(spark, data_dir).select("product_id").distinct()
+    events = tables.read_events(spark, data_dir).select("session_id", "product_id")
+    return related.related_products(events.join(listed, "product_id", "left_semi"), n)

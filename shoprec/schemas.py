@@ -51,6 +51,20 @@ REC_REQUESTS = T.StructType(
     ]
 )
 
+SERVED_LISTS = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("served_at", T.TimestampNTZType()),
+        T.StructField("session_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("recommendations", T.ArrayType(T.LongType())),
+    ]
+)
+
+EVENT_LINES = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("line", T.StringType())])
+
 RESPONSES = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -73,4 +87,6 @@ TABLE_SCHEMAS = {
     "catalog": CATALOG,
     "session_events": SESSION_EVENTS,
     "rec_requests": REC_REQUESTS,
+    "served_lists": SERVED_LISTS,
+    "event_lines": EVENT_LINES,
 }

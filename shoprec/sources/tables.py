@@ -1,4 +1,4 @@
-"""Readers for the four raw tables of the shop.
+"""Readers for the raw tables of the shop.
 
 Every reader takes the table's location and applies its declared schema, so the
 Parquet scan only reads the columns a job selects and receives its filters.
@@ -46,3 +46,11 @@ def read_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "rec_requests"), "rec_requests")
+
+
+def read_served_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, table_path(data_dir, "served_lists"), "served_lists")
+
+
+def read_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, table_path(data_dir, "event_lines"), "event_lines")

@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("session_events", "catalog", "shop_users", "rec_requests")
+TABLES = ("session_events", "catalog", "shop_users", "rec_requests", "served_lists")
 
 
 def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
@@ -19,7 +19,8 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return pd.DataFrame.from_records(cur.fetchall(), columns=names).astype(object)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 
-from shoprec.operators import clustering, factors
+from shoprec.operators import clustering, curation, factors
 from shoprec.plans import learning, popularity, profiling
+from shoprec.sources import tables
 
 
 def _dense(pdf, value):
@@ -36,19 +39,37 @@ def _check(sigma, user_df, item_df, users, prods, x, rank, tol):
     assert np.abs(itf - v * s).max() <= tol * np.abs(v * s).max()
 
 
-def test_exact_route_matches_numpy(spark, sf0001):
+@pytest.mark.parametrize("extra", [38, 6])
+def test_factors_match_numpy(spark, sf0001, extra):
     pairs = learning._pairs(learning._events(spark, sf0001))
     users, prods, x = _dense(pairs.toPandas(), "interactions")
-    sigma, uf, itf = factors.truncated_svd(pairs, "interactions", 10)
-    _check(sigma, uf, itf, users, prods, x, 10, 1e-9)
+    sigma, uf, itf = factors.truncated_svd(pairs, "interactions", 10, extra=extra)
+    _check(sigma, uf, itf, users, prods, x, 10, 1e-7)
+
+
+def test_directions_beyond_the_rank_of_the_matrix_are_zero(spark):
+    rows = [(u, p, float(u * p)) for u in range(1, 6) for p in range(1, 5)]
+    sigma, uf, itf = factors.truncated_svd(spark.createDataFrame(rows, "user_id long, product_id long, v double"), "v", 3)
+    length = np.sqrt(55.0 * 30.0)
+    assert np.allclose(sigma, [length, 0.0, 0.0])
+    assert all(np.allclose(r["factors"], [r["user_id"] * np.sqrt(30.0), 0, 0]) for r in uf.collect())
+    assert all(np.allclose(r["factors"], [r["product_id"] * np.sqrt(55.0), 0, 0]) for r in itf.collect())
+
 
+def test_matrices_without_values(spark):
+    zeros = spark.createDataFrame([(1, 7, 0.0), (2, 7, 0.0)], "user_id long, product_id long, v double")
+    _, uf, itf = factors.truncated_svd(zeros, "v", 10)
+    assert [r["factors"] for r in uf.collect()] == [[0.0], [0.0]] and itf.count() == 1
+    _, uf, itf = factors.truncated_svd(zeros.limit(0), "v", 10)
+    assert uf.count() == itf.count() == 0
 
-def test_randomized_route_on_a_low_rank_matrix(spark):
+
+def test_noisy_matrix_of_low_rank(spark):
     rng = np.random.default_rng(3)
     x = rng.random((60, 4)) @ rng.random((4, 25)) * 5 + rng.random((60, 25)) * 0.01
     rows = [(int(u), int(p), float(x[u, p])) for u in range(60) for p in range(25)]
     pairs = spark.createDataFrame(rows, "user_id long, product_id long, interactions double")
-    sigma, uf, itf = factors.truncated_svd(pairs, "interactions", 3, gram_limit=0, iterations=8)
+    sigma, uf, itf = factors.truncated_svd(pairs, "interactions", 3, extra=4)
     _check(sigma, uf, itf, np.arange(60), np.arange(25), x, 3, 1e-6)
 
 
@@ -131,3 +152,51 @@ def test_segment_sizes_add_up(spark, sf0001):
     assert sorted(r["group_id"] for r in sizes) == list(range(len(sizes)))
     assert sum(r["users"] for r in sizes) == pairs.select("user_id").distinct().count()
     assert sum(r["events"] for r in sizes) == sum(r["interactions"] for r in pairs.collect())
+
+
+def test_an_emptied_segment_starts_anew(spark):
+    points = spark.createDataFrame([(1, [0.0]), (2, [1.0]), (3, [10.0])], "id long, x array<double>")
+    centers = clustering.refine(points, np.array([[0.0], [500.0], [600.0]]))
+    assert sorted(c[0] for c in centers) == [0.0, 1.0, 10.0]
+
+
+def test_best_model_is_released(spark, sf0001, tmp_path):
+    out = str(tmp_path / "out")
+    nobody = spark.createDataFrame([], "user_id long, group_id int")
+    nothing = spark.createDataFrame([], "group_id int, category string, product_id long")
+    scores = learning.release_best_model(spark, sf0001, out, 2, 2, {"empty": (nobody, nothing)}).collect()
+    rows = {r["model"]: r for r in scores}
+    assert set(rows) == {"basic", "advanced", "profile", "empty"} and len({r["pairs"] for r in scores}) == 1
+    assert rows["empty"]["hits"] == 0
+    best = min(scores, key=lambda r: (-r["accuracy"], r["model"]))
+    assert [r["model"] for r in scores if r["released"]] == [best["model"]]
+    assert [p.name for p in (tmp_path / "out" / "released").iterdir()] == [best["model"]]
+
+    # The advanced model's hits, counted again from its saved tables.
+    group = {r["user_id"]: r["group_id"] for r in spark.read.parquet(out + "/advanced/assignment").collect()}
+    lists = {(r["group_id"], r["category"], r["product_id"])
+             for r in spark.read.parquet(out + "/advanced/lists").collect()}
+    _, pairs = learning._written_windows(spark, sf0001, out + "-again")
+    hits = sum((group.get(r["user_id"]), r["category"], r["next_product_id"]) in lists for r in pairs.collect())
+    assert rows["advanced"]["hits"] == hits
+
+
+def test_new_users_join_the_nearest_segment(spark, sf0001, tmp_path):
+    out, cutoff = str(tmp_path / "out"), dt.datetime(2022, 6, 1)
+    placed = {r["user_id"]: r for r in learning.place_new_users(spark, sf0001, out, str(cutoff), n_init=2).collect()}
+    events = curation.unique_events(tables.read_events(spark, sf0001)).where(
+        "user_id is not null and product_id is not null").toPandas()
+    early = events[events.timestamp < cutoff]
+    late = events[~events.user_id.isin(early.user_id)]
+    assert placed and set(placed) == set(late.user_id)
+    directions = {r[0]: np.array(r[1:]) for r in spark.read.parquet(out + "/directions").collect()}
+    means = {r["group_id"]: np.array(r["mean"]) for r in spark.read.parquet(out + "/means").collect()}
+    assert set(directions) == set(early.product_id)
+    for user, own in late.groupby("user_id"):
+        known = [directions[p] for p in own.product_id if p in directions]
+        assert placed[user]["interactions"] == len(known)
+        at = np.sum(known, axis=0) if known else np.zeros(10)
+        distance = {g: np.linalg.norm(at - m) for g, m in means.items()}
+        assert distance[placed[user]["group_id"]] <= min(distance.values()) + 1e-9
+    saved = [r["user_id"] for r in spark.read.parquet(out + "/assignment").collect()]
+    assert sorted(saved) == sorted(set(events.user_id))
