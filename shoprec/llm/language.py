@@ -33,12 +33,17 @@ BATCH_SEGMENTS = 256
 
 #: Segments that advance together when predicting, so that their state stays in the CPU's cache.
 _TOGETHER = 2048
-_LETTER = re.compile(r"[^\W\d_]")
+_MAYBE_LETTER = re.compile(r"[^\W\d_]")
 
 #: Language of texts without a letter.
 UNDETERMINED = "und"
 
 
+def _has_letter(text: str | None) -> bool:
+    """Whether any character is a letter; fractions, superscripts and Roman numeral signs are not."""
+    return any(m[0].isalpha() for m in _MAYBE_LETTER.finditer(text or ""))
+
+
 def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Texts cut into segments: their bytes by position and segment, 0 after a text's end, and each one's text."""
     counts = -(-np.diff(offsets) // SEGMENT)
@@ -225,7 +230,7 @@ def identify_languages(documents: DataFrame, training: Column | None = None) ->
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            blank = [not _LETTER.search(x or "") for x in batch["text"].to_pylist()]
+            blank = [not _has_letter(x) for x in batch["text"].to_pylist()]
             names, scores = [None] * len(blank), [None] * len(blank)
             if learned:
                 chances = document_probabilities(learned[1], batch["text"])

@@ -22,7 +22,7 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
         (i, " ".join("".join(rng.choices(syllables[k], k=3)) for _ in range(rng.choice([8, 60]))), k)
         for i, k in enumerate(rng.choices(list(syllables), k=300))
     ]
-    rows += [(900, None, "aa"), (901, "12 ?!", "bb"), (902, "kalomi " * 20_000, None)]
+    rows += [(900, None, "aa"), (901, "12 ?! ½ ² Ⅷ", "bb"), (902, "kalomi " * 20_000, None)]
     documents = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     found = {r["doc_id"]: r for r in identify_languages(documents, F.col("doc_id") % 5 > 0).collect()}
     held_out = [r for r in rows if r[0] % 5 == 0 and r[0] < 900]
