@@ -122,25 +122,31 @@ def conversation_digests(segments: DataFrame, template: Template = CHAT) -> Data
 
     Per conversation: n_turns, turns_sha256 (of role, line break, text and line
     break of each turn), loss_chars and loss_sha256 (of the unescaped text under
-    the loss mask), formatted_chars and in_order.
+    the loss mask), formatted_chars and in_order. Only one turn at a time is held
+    in memory.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def digests() -> Iterator[tuple]:
             for conv_id, found in groupby(_rows(batches), key=lambda r: r["conv_id"]):
-                found = list(found)
-                formatted = "".join(r["segment"] for r in found)
-                turns = read_turns(formatted, template)
-                learned = "".join(unescape(r["segment"]) for r in found if r["loss"])
-                yield (
-                    conv_id,
-                    len(turns),
-                    hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest(),
-                    len(learned),
-                    hashlib.sha256(learned.encode()).hexdigest(),
-                    len(formatted),
-                    all(r["in_order"] for r in found),
-                )
+                turns, learned = hashlib.sha256(), hashlib.sha256()
+                n_turns = loss_chars = formatted_chars = 0
+                in_order, unread = True, []
+                for r in found:
+                    segment = r["segment"]
+                    in_order = in_order and r["in_order"]
+                    formatted_chars += len(segment)
+                    if r["loss"]:
+                        text = unescape(segment)
+                        loss_chars += len(text)
+                        learned.update(text.encode())
+                    unread.append(segment)
+                    if segment == template.turn_end:
+                        for role, text in read_turns("".join(unread), template):
+                            n_turns += 1
+                            turns.update(f"{role}\n{text}\n".encode())
+                        unread = []
+                yield conv_id, n_turns, turns.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars, in_order
 
         names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "in_order"]
         types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.bool_()]
