@@ -165,14 +165,15 @@ def _linked_across(members: DataFrame, shingle_words: int, percent: int) -> Data
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by near-equal texts.
 
-    Reads `doc_id` (unique) and `text`; other columns are ignored. Returns
+    Reads `doc_id` and `text`; other columns are ignored. Returns
     doc_id, n_shingles, component_id (the smallest doc_id reachable over links,
     itself included) and kept (whether it is that document). Documents are
     linked when their sets of `shingle_words`-word sequences share `percent`
     hundredths of their union. A text with fewer words counts as one sequence;
     a null, empty or blank text is linked with nothing. Rows without a doc_id
-    cannot be named as a result and are left out. An empty table gives an empty
-    result.
+    cannot be named as a result and are left out. Rows that repeat a doc_id are
+    copies of one document, and each gets its result. An empty table gives an
+    empty result.
     """
     run = new_run_dir(documents.sparkSession, "near_duplicates")
     documents = documents.where("doc_id is not null")
@@ -180,8 +181,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
 
     filled = sketches.where("n_shingles > 0")
     sets = filled.groupBy("digest").agg(F.min("doc_id").alias("representative"))
+    members = filled.select("doc_id", "digest").join(sets, "digest")
     members = write_and_reload(
-        filled.select("doc_id", "digest").join(sets, "digest").select("doc_id", "representative"), sub(run, "members")
+        members.groupBy("doc_id").agg(F.min("representative").alias("representative")), sub(run, "members")
     )
 
     # A bucket holds the representatives that agree on one band; those alone in theirs drop out.
@@ -245,7 +247,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
 def keep_one_of_each_group(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near duplicates of an earlier one; columns as in `documents`.
 
-    Rows without a doc_id stay, as they cannot be told apart from the others.
+    Rows without a doc_id stay, as they cannot be told apart from the others; rows
+    that repeat a doc_id stay or go together.
     """
     groups = near_duplicate_groups(documents, shingle_words, percent)
     return documents.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*documents.columns)

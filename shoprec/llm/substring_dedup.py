@@ -135,7 +135,8 @@ def _factors(matches: list[tuple[int, int, int]], window_words: int) -> list[dic
 def repeated_passages(documents: DataFrame, window_words: int = 20) -> DataFrame:
     """Each document's factors: runs of at least `window_words` words that also start earlier.
 
-    Reads doc_id (unique, not null) and text. Earlier means in a document with a
+    Reads doc_id and text; rows without either have no factors, and rows that repeat
+    a doc_id are copies of one document. Earlier means in a document with a
     smaller doc_id, or further left in the same document. Returns doc_id and
     factors, an array of (start, length, source_doc, source_start) in words, for
     documents that have any. Together the factors cover exactly the words inside

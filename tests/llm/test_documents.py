@@ -182,6 +182,14 @@ def test_mix_meets_every_source_target(documents, texts):
     assert {r["doc_id"]: r["taken"] for r in again} == {r["doc_id"]: r["taken"] for r in rows}
 
 
+def test_repeated_rows_each_get_the_result_of_one(spark, documents, texts):
+    benchmark = spark.createDataFrame([(1, texts[3])], "item_id bigint, text string")
+    for apply in (near_duplicate_groups, without_repeated_passages, find_secrets, lambda d: benchmark_hits(d, benchmark)):
+        once = sorted(map(repr, apply(documents).collect()))
+        twice = sorted(map(repr, apply(documents.union(documents)).collect()))
+        assert twice == sorted(once * 2)
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
     assert near_duplicate_groups(empty).count() == 0
