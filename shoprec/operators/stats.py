@@ -19,39 +19,37 @@ def normalized_mutual_information(pairs: DataFrame, keys, a: str, b: str, weight
 
     nmi = I(A;B) / ((H(A) + H(B)) / 2) with empirical probabilities, 1 when
     both labels are constant, and null with no rows. Each row counts once, or
-    `weight` times when given, so callers can pass pre-aggregated pairs. The
-    contingency table is a grouped sum (partial aggregation), and the marginals
-    are sums over it.
+    `weight` times when given, so callers can pass pre-aggregated pairs.
+
+    With S the sum of n * ln(n) over the counts of a grouping, H = ln(N) - S / N,
+    and I = H(A) + H(B) - H(A, B). So one pass that counts by pair, by a and by b
+    is enough, without a join.
     """
     keys = list(keys)
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    # The contingency table is read five times below; write it once.
-    cont = pairs.groupBy(*keys, a, b).agg(F.sum(w).alias("n_ab")).checkpoint(eager=True)
-    n_a = cont.groupBy(*keys, a).agg(F.sum("n_ab").alias("n_a"))
-    n_b = cont.groupBy(*keys, b).agg(F.sum("n_ab").alias("n_b"))
-    total = cont.groupBy(*keys).agg(
-        F.sum("n_ab").alias("n"), F.count_distinct(a).alias("ka"), F.count_distinct(b).alias("kb")
-    )
-    joint = cont.join(n_a, [*keys, a]).join(n_b, [*keys, b]).join(total, keys)
-    mi = joint.groupBy(*keys).agg(
-        F.sum(F.col("n_ab") / F.col("n") * F.log(F.col("n") * F.col("n_ab") / (F.col("n_a") * F.col("n_b")))).alias(
-            "mi"
-        )
+    counts = pairs.groupingSets([[*keys, a, b], [*keys, a], [*keys, b]], *keys, a, b).agg(
+        F.sum(w).alias("n"), (F.grouping(b) == 1).alias("by_a"), (F.grouping(a) == 1).alias("by_b")
     )
-    ha = n_a.join(total, keys).groupBy(*keys).agg(
-        (-F.sum(F.col("n_a") / F.col("n") * F.log(F.col("n_a") / F.col("n")))).alias("ha")
+    by_a, by_b = F.col("by_a"), F.col("by_b")
+    by_pair = ~by_a & ~by_b
+    n_ln_n = F.col("n") * F.ln("n")
+    sums = counts.groupBy(*keys).agg(
+        F.sum(F.when(by_pair, F.col("n"))).alias("events"),
+        F.sum(F.when(by_pair, n_ln_n)).alias("s_ab"),
+        F.sum(F.when(by_a, n_ln_n)).alias("s_a"),
+        F.sum(F.when(by_b, n_ln_n)).alias("s_b"),
+        F.count_if(by_a).alias("labels_a"),
+        F.count_if(by_b).alias("labels_b"),
     )
-    hb = n_b.join(total, keys).groupBy(*keys).agg(
-        (-F.sum(F.col("n_b") / F.col("n") * F.log(F.col("n_b") / F.col("n")))).alias("hb")
-    )
-    res = total.join(mi, keys).join(ha, keys).join(hb, keys)
-    mean_h = (F.col("ha") + F.col("hb")) / 2
-    nmi = (
-        F.when((F.col("ka") == 1) & (F.col("kb") == 1), F.lit(1.0))
-        .when(F.col("mi") <= 0, F.lit(0.0))
-        .otherwise(F.try_divide(F.col("mi"), mean_h))
+
+    def entropy(s: str) -> Column:
+        return F.ln("events") - F.col(s) / F.col("events")
+
+    both = entropy("s_a") + entropy("s_b")
+    nmi = F.when((F.col("labels_a") == 1) & (F.col("labels_b") == 1), F.lit(1.0)).otherwise(
+        F.greatest(F.lit(0.0), F.try_divide(both - entropy("s_ab"), both / 2))
     )
-    return res.select(*keys, F.col("n").cast("bigint").alias("events"), nmi.alias("nmi"))
+    return sums.select(*keys, F.col("events").cast("bigint").alias("events"), nmi.alias("nmi"))
 
 
 def pearson(x: Column | str, y: Column | str) -> Column:
