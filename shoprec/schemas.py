@@ -65,6 +65,14 @@ SERVED_LISTS = T.StructType(
 
 EVENT_LINES = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("line", T.StringType())])
 
+POPULARITY_MODEL = T.StructType(
+    [
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("score", T.DoubleType()),
+    ]
+)
+
 RESPONSES = T.StructType(
     [
         T.StructField("request_id", T.LongType()),

@@ -73,18 +73,34 @@ def finished_write(spark: SparkSession, path: str) -> str | None:
     return None
 
 
-def write_once(df: DataFrame, path: str) -> DataFrame:
+def write_once(df: DataFrame, path: str, made: list[str] | None = None) -> DataFrame:
     """The table kept under `path`, written from `df` only if no earlier write finished.
 
     A restarted job reuses what its first start wrote (for instance the catalogue
     keys as they stood when a stream started). Every attempt writes to a folder
-    of its own, so an interrupted one is neither read nor in the way.
+    of its own, so an interrupted one is neither read nor in the way. A folder that
+    this call writes is added to `made`.
     """
     spark = df.sparkSession
     done = finished_write(spark, path)
     if done:
         return spark.read.schema(df.schema).parquet(done)
-    return write_and_reload(df, sub(path, f"attempt-{uuid.uuid4().hex}"))
+    attempt = sub(path, f"attempt-{uuid.uuid4().hex}")
+    written = write_and_reload(df, attempt)
+    if made is not None:
+        made.append(attempt)
+    return written
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, files = _hadoop_path(spark, path)
+    return files.exists(found)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote itself in this run."""
+    folder, files = _hadoop_path(spark, path)
+    files.delete(folder, True)
 
 
 def write_split(df: DataFrame, path: str, flag: str, values: Sequence[str]) -> dict[str, DataFrame]:
