@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shoprec import schemas
+from shoprec.sources.written import path_exists
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,25 +33,33 @@ def read_json_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLE_SCHEMAS[name]).option("mode", "FAILFAST").json(path)
 
 
+def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Table `name` of a folder: `<name>.parquet` or, where there is none, `<name>.jsonl`."""
+    lines = os.path.join(data_dir, f"{name}.jsonl")
+    if not path_exists(spark, table_path(data_dir, name)) and path_exists(spark, lines):
+        return read_json_lines(spark, lines, name)
+    return read_table(spark, table_path(data_dir, name), name)
+
+
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, "session_events"), "session_events")
+    return _read(spark, data_dir, "session_events")
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, "catalog"), "catalog")
+    return _read(spark, data_dir, "catalog")
 
 
 def read_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, "shop_users"), "shop_users")
+    return _read(spark, data_dir, "shop_users")
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, "rec_requests"), "rec_requests")
+    return _read(spark, data_dir, "rec_requests")
 
 
 def read_served_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, "served_lists"), "served_lists")
+    return _read(spark, data_dir, "served_lists")
 
 
 def read_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, "event_lines"), "event_lines")
+    return _read(spark, data_dir, "event_lines")

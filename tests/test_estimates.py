@@ -127,8 +127,9 @@ def test_json_lines_round_trip(spark, odd, tmp_path):
 
     for name in ("session_events", "catalog", "shop_users", "rec_requests"):
         parquet = tables.read_table(spark, os.path.join(odd, f"{name}.parquet"), name)
-        path = str(tmp_path / name)
+        path = str(tmp_path / f"{name}.jsonl")
         parquet.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
         back = tables.read_json_lines(spark, path, name)
         assert back.schema == parquet.schema
         assert back.exceptAll(parquet).count() == 0 and parquet.exceptAll(back).count() == 0
+    assert_same(popularity.build_popularity_model(spark, str(tmp_path)), popularity.POPULARITY_MODEL_SQL, odd)
