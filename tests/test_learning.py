@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from shoprec.operators import clustering, curation, factors
-from shoprec.plans import learning, popularity, profiling
+from shoprec.plans import learning, popularity, profiling, segments
 from shoprec.sources import tables
 
 
@@ -130,8 +131,40 @@ def test_fewer_distinct_points_than_segments(spark):
 def test_segment_model_lists_follow_the_assignment(spark, sf0001, n_init, tmp_path):
     lists = learning.build_segment_model(spark, sf0001, str(tmp_path / "m"), n_init=n_init)
     assignment = spark.read.parquet(str(tmp_path / "m" / "assignment"))
-    assert lists.where("rank > 10").count() == 0
-    assert set(r["group_id"] for r in lists.collect()) <= set(r["group_id"] for r in assignment.collect())
+    group = {r["user_id"]: r["group_id"] for r in assignment.collect()}
+    category = {r["product_id"]: r["category"] for r in segments.castable_products(spark, sf0001).collect()}
+    counts = profiling.interaction_counts(spark, sf0001).collect()
+    activity = Counter()
+    for r in counts:
+        activity[group[r["user_id"]], r["product_id"]] += r["interactions"]
+    expected = []
+    for g in set(group.values()):
+        for c in set(category.values()):
+            seen = {r["product_id"] for r in counts if category.get(r["product_id"]) == c}
+            best = sorted(seen, key=lambda p: (-activity[g, p], p))[:10]
+            expected += [(g, c, i + 1, p, activity[g, p]) for i, p in enumerate(best)]
+    assert sorted(tuple(r) for r in lists.collect()) == sorted(expected)
+
+
+def test_profile_rankings_follow_the_assignment(spark, sf0001, tmp_path):
+    rankings = learning.build_profile_model(spark, sf0001, str(tmp_path / "m"), n_init=2)
+    group = {r["user_id"]: r["group_id"] for r in spark.read.parquet(str(tmp_path / "m" / "assignment")).collect()}
+    category = {r["product_id"]: r["category"] for r in segments.castable_products(spark, sf0001).collect()}
+    touched = defaultdict(dict)
+    for r in profiling.interaction_counts(spark, sf0001).collect():
+        if r["product_id"] in category:
+            touched[r["user_id"], category[r["product_id"]]][r["product_id"]] = r["interactions"]
+    sums = defaultdict(Counter)
+    for (user, c), own in touched.items():
+        least = np.percentile(list(own.values()), 90)
+        if user in group:
+            sums[group[user], c].update({p: n for p, n in own.items() if n >= least - 1e-9})
+    expected = [
+        (g, c, i + 1, p, n)
+        for (g, c), found in sums.items()
+        for i, (p, n) in enumerate(sorted(found.items(), key=lambda x: (-x[1], x[0])))
+    ]
+    assert sorted(tuple(r) for r in rankings.collect()) == sorted(expected)
 
 
 def test_saved_models_are_served_again_without_change(spark, sf0001, tmp_path):
