@@ -43,9 +43,22 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 
+_KEY_GAP = r"(?:\s|\\[nr]|>)+"
+
+#: A private key from its first line to its last, also where line breaks are escaped. The last line
+#: does not count if another key or certificate starts before it. Without one the key goes on over
+#: its header fields and long runs of base64, and one shorter run that ends a line.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[^-]*(?:-(?!----(?:BEGIN|END) )[^-]*)*-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_KEY_GAP}(?:Proc-Type|DEK-Info):\x20?[A-Za-z0-9,-]+)*"
+    rf"(?:{_KEY_GAP}[A-Za-z0-9+/]{{16,}}={{0,2}})*"
+    rf"(?:{_KEY_GAP}[A-Za-z0-9+/]+={{0,2}}(?=[\x20\t\r]*(?:\n|\\[nr]|\Z)))?)"
+)
+
 #: Published formats of private keys, code-hosting and chat tokens, and signed web tokens.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("hosting_token", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),

@@ -166,6 +166,31 @@ def test_secrets_are_found_and_removed(spark):
     }
 
 
+def test_nothing_of_a_private_key_remains(spark):
+    # Random characters in the form of keys, made up for the test.
+    rng = random.Random(3)
+    lines = ["".join(rng.choices("ABCXYZabcxyz0189+/", k=n)) for n in (64, 64, 64, 22)]
+    lines[-1] += "=="
+    first, last = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""]
+    texts = {
+        "\n".join(["before", first, *lines, last, "after it"]): "before\n#\nafter it",
+        "\r\n".join(["before", first, *fields, *lines, last, "after it"]): "before\r\n#\r\nafter it",
+        '{"key": "' + "\\n".join([first, *lines, last]) + '\\n"}': '{"key": "#\\n"}',
+        " ".join([first, *lines, last, "after it"]): "# after it",
+        "\n".join([first, *fields, *lines, "after it"]): "#\nafter it",
+        "\n".join([first, *lines[:2], lines[2][:9]]): "#",
+        "\n".join([first, *lines, "some words", first, *lines, last, "-- after it"]): "#\nsome words\n#\n-- after it",
+        f"A key starts with {first} and is secret.": "A key starts with # and is secret.",
+    }
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    cleaned = {r["doc_id"]: r["text"] for r in without_secrets(documents, mark="#").collect()}
+    assert [cleaned[i] for i in range(len(texts))] == list(texts.values())
+    spans = {r["doc_id"]: r["spans"] for r in find_secrets(documents).collect()}
+    whole = [s for s in spans[0] if s["kind"] == "private_key"]
+    assert [(s["start"], s["stop"]) for s in whole] == [(7, len(list(texts)[0]) - len("\nafter it"))]
+
+
 def test_mix_meets_every_source_target(documents, texts):
     rows = mix_sources(documents.withColumn("size", word_count(F.col("text")))).collect()
     assert len(rows) == len(texts)
