@@ -1,11 +1,12 @@
 """Filter URLs with host and path rules, and with path templates learned from them.
 
-Rules decide the URLs that they fit. For the rest, each host's paths form a
-tree: a segment that is rare among its siblings is a variable and becomes `*`,
-so that thousands of paths share a few templates. URLs with a rule label the
-templates. A branch whose share of allowed URLs does not differ significantly
-from its siblings' is merged with them, and a template is rejected when its
-share, smoothed towards that of the same template on other hosts, is below half.
+Rules decide the URLs that they fit. For the rest, all paths form one tree, to
+their full depth: a segment with few URLs is a variable and becomes `*`, so that
+thousands of paths share a few templates. URLs with a rule label the branches of
+each host. A branch whose share of allowed URLs differs significantly from its
+parent's stands alone; the others are merged with their siblings. A template is
+rejected when its share, smoothed towards that of the same template on all hosts,
+is below half.
 
 Everything is built from DataFrame expressions, joins and partial aggregates.
 """
@@ -17,19 +18,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoprec.sources.written import sub, write_and_reload
+from shoprec.sources.written import remove_own, sub, write_and_reload
 from shoprec.workspace import new_run_dir
 
-#: Levels of the tree; all deeper segments of a path count as one variable.
-LEVELS = 4
+#: A segment with fewer URLs, on all hosts together, is a variable.
+LEAST_URLS = 10
 
-#: A segment with a smaller share of its parent's URLs is a variable.
-FIXED_SHARE = 0.05
-
-#: Weight of the share found on other hosts, in URLs.
+#: Weight of the share found on all hosts, in URLs.
 SMOOTHING = 10.0
 
-#: Standard errors by which a branch must differ from its siblings to stand alone.
+#: Standard errors by which a branch must differ from its parent to stand alone.
 APART = 2.0
 
 
@@ -57,58 +55,100 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return fits
 
 
-def _with_templates(urls: DataFrame) -> DataFrame:
-    """Add `template`, the path with its variable segments as `*`."""
-    rest = F.regexp_replace("path", "^/", "")
-    urls = urls.withColumns({"template": F.lit(""), "segments": F.split(rest, "/", LEVELS)})
-    for level in range(LEVELS):
+def _with_templates(urls: DataFrame, run: str) -> DataFrame:
+    """Add `template`, the path with its variable segments as `*`; each level of the tree is written below `run`."""
+    spark = urls.sparkSession
+    segments = F.split(F.regexp_replace("path", "^/", ""), "/")
+    urls = write_and_reload(urls.withColumns({"template": F.lit(""), "segments": segments}), sub(run, "level-0"))
+    depths = {r["depth"]: r["n"] for r in urls.groupBy(F.size("segments").alias("depth")).agg(F.count("*").alias("n")).collect()}
+    # Deeper down, no segment can have enough URLs.
+    levels = max((d for d in depths if sum(n for e, n in depths.items() if e >= d) >= LEAST_URLS), default=0)
+    for level in range(levels):
         urls = urls.withColumn("segment", F.get("segments", F.lit(level)))
-        values = urls.where("segment is not null").groupBy("host", "template", "segment").agg(F.count("*").alias("n"))
-        siblings = values.groupBy("host", "template").agg(F.sum("n").alias("all"))
-        # At most 1 / FIXED_SHARE segments of a parent are fixed.
-        fixed = (
-            values.join(siblings, ["host", "template"])
-            .where((F.col("n") > 1) & (F.col("n") >= F.lit(FIXED_SHARE) * F.col("all")))
-            .select("host", "template", "segment", F.lit(True).alias("fixed"))
-        )
+        counts = urls.where("segment is not null").groupBy("template", "segment").agg(F.count("*").alias("n"))
+        fixed = counts.where(F.col("n") >= LEAST_URLS).select("template", "segment", F.lit(True).alias("fixed"))
         step = F.when(F.col("segment").isNull(), "").when(F.col("fixed"), F.concat(F.lit("/"), "segment")).otherwise("/*")
-        urls = urls.join(fixed, ["host", "template", "segment"], "left").withColumn("template", F.concat("template", step))
-        urls = urls.drop("fixed", "segment")
-    return urls.drop("segments")
+        urls = urls.join(fixed, ["template", "segment"], "left").withColumn("template", F.concat("template", step))
+        urls = write_and_reload(urls.drop("fixed", "segment"), sub(run, f"level-{level + 1}"))
+        remove_own(spark, sub(run, f"level-{level}"))
+    deeper = F.repeat(F.lit("/*"), F.greatest(F.size("segments") - levels, F.lit(0)))
+    return urls.withColumn("template", F.concat("template", deeper)).drop("segments")
+
+
+def _share(allow: Column, block: Column, prior: Column | float, weight: float) -> Column:
+    return (allow + weight * F.lit(prior)) / (allow + block + weight)
+
+
+def _differs(share: Column, parent: Column, n: Column) -> Column:
+    """Whether the share of a branch with `n` labels differs significantly from its parent's."""
+    return (n > 0) & (F.abs(share - parent) >= APART * F.sqrt(parent * (1 - parent) / F.greatest(n, F.lit(1))))
+
+
+def _down_to(template: str, first: int) -> Column:
+    """The branches from the tree's root (`first` 1) or its children (2) down to a template."""
+    parts = F.split(template, "/")
+    return F.transform(F.sequence(F.lit(first), F.size(parts)), lambda i: F.array_join(F.slice(parts, F.lit(1), i), "/"))
+
+
+def _branches(templates: DataFrame) -> DataFrame:
+    """Every branch of every host with its labels, those that it shares with its siblings, and those on all hosts.
+
+    `apart` says whether it stands alone, `known` whether its parent has any label.
+    """
+    labels = [F.sum(v).alias(v) for v in ("allow", "block")]
+    nodes = templates.withColumn("branch", F.explode(_down_to("template", 1)))
+    nodes = nodes.groupBy("host", "branch").agg(*labels)
+    parents = nodes.select("host", F.col("branch").alias("parent"), F.struct("allow", "block").alias("family"))
+    nodes = nodes.where("branch <> ''").withColumn("parent", F.regexp_replace("branch", "/[^/]*$", ""))
+    nodes = nodes.join(parents, ["host", "parent"])
+
+    n = F.col("allow") + F.col("block")
+    family = _share(F.col("family.allow"), F.col("family.block"), 0.5, 1.0)
+    nodes = nodes.withColumn("apart", _differs(_share(F.col("allow"), F.col("block"), 0.5, 1.0), family, n))
+    alone = nodes.where("apart").groupBy("host", "parent").agg(*[F.sum(v).alias(f"alone_{v}") for v in ("allow", "block")])
+    everywhere = nodes.groupBy("branch").agg(*[F.sum(v).alias(f"all_{v}") for v in ("allow", "block")])
+    shared = [(F.col(f"family.{v}") - F.coalesce(f"alone_{v}", F.lit(0))).alias(f"shared_{v}") for v in ("allow", "block")]
+    return (
+        nodes.join(alone, ["host", "parent"], "left")
+        .join(everywhere, "branch")
+        .select(
+            "host", "branch", "apart", "allow", "block", *shared, "all_allow", "all_block",
+            (F.col("family.allow") + F.col("family.block") > 0).alias("known"),
+        )
+    )
 
 
-def _template_verdicts(urls: DataFrame) -> DataFrame:
+def _template_verdicts(urls: DataFrame, run: str) -> DataFrame:
     """One row per host and template with the verdict for URLs without a rule."""
     counts = [F.count_if(F.col("fitting.verdict") == v).alias(v) for v in ("allow", "block")]
-    branches = urls.groupBy("host", "template").agg(*counts)
-    branches = branches.withColumn("parent", F.regexp_replace("template", "/[^/]*$", ""))
-    families = branches.groupBy("host", "parent").agg(
-        F.sum("allow").alias("family_allow"), F.sum("block").alias("family_block")
+    templates = write_and_reload(urls.groupBy("host", "template").agg(*counts), sub(run, "labels"))
+    branches = _branches(templates)
+    values = [c for c in branches.columns if c not in ("host", "branch")]
+    paths = (
+        templates.select("host", "template", F.posexplode(_down_to("template", 2)).alias("level", "branch"))
+        .join(branches, ["host", "branch"])
+        .groupBy("host", "template")
+        .agg(F.sort_array(F.collect_list(F.struct("level", *values))).alias("path"))
     )
-    elsewhere = branches.groupBy("template").agg(F.sum("allow").alias("all_allow"), F.sum("block").alias("all_block"))
 
-    def share(allow: str, block: str, prior: Column | float, weight: float) -> Column:
-        return (F.col(allow) + weight * F.lit(prior)) / (F.col(allow) + F.col(block) + weight)
+    def down(found: Column, x: Column) -> Column:
+        """From a branch's parent to the branch: the labels that count for it, and its share on all hosts."""
+
+        def labels(v: str) -> Column:
+            return F.when(x["apart"], x[v]).when(x["known"], x[f"shared_{v}"]).otherwise(found[v])
+
+        parent = found["everywhere"]
+        own = _share(x["all_allow"], x["all_block"], parent, 1.0)
+        everywhere = F.when(_differs(own, parent, x["all_allow"] + x["all_block"]), own).otherwise(parent)
+        return F.struct(labels("allow").alias("allow"), labels("block").alias("block"), everywhere.alias("everywhere"))
 
-    n = F.col("allow") + F.col("block")
-    family = share("family_allow", "family_block", 0.5, 1.0)
-    distance = F.abs(share("allow", "block", 0.5, 1.0) - family)
-    similar = (n > 0) & (distance < APART * F.sqrt(family * (1 - family) / F.greatest(n, F.lit(1))))
     # Without any label a template counts as allowed.
-    prior = share("all_allow", "all_block", 1.0, 1.0)
-    return (
-        branches.join(families, ["host", "parent"])
-        .join(elsewhere, "template")
-        .withColumn("prior", prior)
-        .withColumns(
-            {
-                "allow": F.when(similar, F.col("family_allow")).otherwise(F.col("allow")),
-                "block": F.when(similar, F.col("family_block")).otherwise(F.col("block")),
-            }
-        )
-        .withColumn("purity", share("allow", "block", F.col("prior"), SMOOTHING))
-        .select("host", "template", "purity", F.when(F.col("purity") < 0.5, "block").otherwise("allow").alias("learned"))
+    start = F.struct(
+        F.lit(0).cast("bigint").alias("allow"), F.lit(0).cast("bigint").alias("block"), F.lit(1.0).alias("everywhere")
     )
+    found = paths.withColumn("found", F.aggregate("path", start, down))
+    share = _share(F.col("found.allow"), F.col("found.block"), F.col("found.everywhere"), SMOOTHING)
+    return found.select("host", "template", F.when(share < 0.5, "block").otherwise("allow").alias("learned"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
@@ -124,8 +164,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     run = new_run_dir(pages.sparkSession, "url_filter")
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     urls = urls.withColumn("fitting", fitting_rule(F.col("host"), F.col("path"), rules))
-    urls = write_and_reload(_with_templates(urls), sub(run, "templates"))
-    return urls.join(_template_verdicts(urls), ["host", "template"]).select(
+    urls = _with_templates(urls, run)
+    return urls.join(_template_verdicts(urls, run), ["host", "template"]).select(
         "page_id",
         "host",
         "path",

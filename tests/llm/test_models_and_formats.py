@@ -81,6 +81,25 @@ def test_urls_follow_the_longest_rule_or_their_template(spark):
     assert judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_url_templates_keep_many_equal_sections_and_deep_segments(spark):
+    rules = [("allow", "org/"), *[("block", f"org/s{i}/") for i in range(1, 30, 2)], ("block", "org/a/b/c/d/e/bad/")]
+    paths = [(f"s{i}/{n}", i % 2 == 0) for i in range(30) for n in range(12)]
+    paths += [(f"a/b/c/d/e/{x}/{n}", x == "good") for x in ("good", "bad") for n in range(12)]
+    expected = {f"http://{host}/{path}": good for host in ("x.org", "y.net") for path, good in paths}
+    expected |= {"http://small.net/s4/0": True, "http://small.net/s5/0": False}
+    pages = spark.createDataFrame(list(enumerate(expected)), "page_id bigint, url string")
+    found = {r["page_id"]: r["verdict"] == "allow" for r in judge_urls(pages, rules).collect()}
+    assert [found[i] for i in range(len(expected))] == list(expected.values())
+
+
+def test_url_branches_without_labels_follow_their_parent(spark):
+    rules = [("block", "x.net/ads/a"), ("allow", "x.net/news/a")]
+    urls = [f"http://x.net/{top}/{sub}/{n}" for top in ("ads", "news") for sub in ("a", "b") for n in range(20)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    found = {urls[r["page_id"]]: r["verdict"] for r in judge_urls(pages, rules).collect()}
+    assert found == {u: "block" if "/ads/" in u else "allow" for u in urls}
+
+
 def test_token_totals_survive_repeated_commits(spark, tmp_path):
     documents = spark.createDataFrame(
         [(1, "one two", "s", "en"), (2, "three <|endoftext|>", "s", None), (3, None, None, "en")],
