@@ -27,8 +27,8 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def no_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain passages of the benchmark."""
-    return without_benchmark_texts(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    """Drop documents that contain passages of the benchmark, or are little more than one of its short items."""
+    return without_benchmark_texts(docs, spark.read.parquet(table_path(sf_dir, "benchmark")), short_share=0.5)
 
 
 def no_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ BLOCK_WORDS = 2_000_000
 #: Size of the bitmap that sorts out most windows before the search among the benchmark's.
 _FILTER_BITS = 25
 
-_FOUND = "n_words bigint, hit_words array<struct<first:bigint,last:bigint>>, items array<string>"
+_FOUND = "n_words bigint, hit_words array<struct<first:bigint,last:bigint>>, items array<string>, share double"
 
 
 class _Windows:
@@ -92,15 +92,25 @@ def _scan(documents: DataFrame, items: list[tuple[str | None, str]], window_word
             n = batch.num_rows
             spans: list[list] = [[] for _ in range(n)]
             names: list[set] = [set() for _ in range(n)]
+            shares = [0.0] * n
+            short: dict[tuple[int, int], list] = {}
             if so_far:
+                shares = batch["share"].to_pylist()
                 spans = [[(s["first"], s["last"]) for s in x] for x in batch["hit_words"].to_pylist()]
                 names = [set(x) for x in batch["items"].to_pylist()]
             for first, length, item in windows.hits(words):
                 doc = int(np.searchsorted(words.bounds, first, side="right")) - 1
                 start = first - int(words.bounds[doc])
                 spans[doc].append((start, start + length))
+                if length < window_words:
+                    short.setdefault((doc, item), []).append(spans[doc][-1])
+                else:
+                    shares[doc] = 1.0
                 if windows.names[item] is not None:
                     names[doc].add(windows.names[item])
+            for (doc, _), x in short.items():
+                covered = sum(b - a for a, b in _joined(x))
+                shares[doc] = max(shares[doc], covered / int(words.bounds[doc + 1] - words.bounds[doc]))
             found = [[{"first": a, "last": b} for a, b in _joined(x)] for x in spans]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -109,8 +119,9 @@ def _scan(documents: DataFrame, items: list[tuple[str | None, str]], window_word
                     pa.array(np.diff(words.bounds)),
                     pa.array(found, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
                     pa.array([sorted(x) for x in names], pa.list_(pa.string())),
+                    pa.array(shares, pa.float64()),
                 ],
-                names=["text", "others", "n_words", "hit_words", "items"],
+                names=["text", "others", "n_words", "hit_words", "items", "share"],
             )
 
     others = documents.schema["others"].dataType.simpleString()
@@ -118,7 +129,11 @@ def _scan(documents: DataFrame, items: list[tuple[str | None, str]], window_word
 
 
 def _scanned(documents: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Every row's text, its other columns as one struct `others`, and what it shares with the benchmark."""
+    """Every row's text, its other columns as one struct `others`, and what it shares with the benchmark.
+
+    `share` is 1 where a window of full length occurs, and otherwise the largest
+    share of the text's words that a single shorter item covers.
+    """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
     # A word and its separator take two bytes at least.
     words = items.agg(F.sum(F.octet_length("text") / 2 + 1)).first()[0] or 0
@@ -150,7 +165,13 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window_words: int
     return found.select("others.doc_id", "n_words", "hit_words", "items")
 
 
-def without_benchmark_texts(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
-    """The documents in which no benchmark window occurs; columns as in `documents`."""
-    clean = _scanned(documents, benchmark, window_words).where("size(hit_words) = 0")
+def without_benchmark_texts(
+    documents: DataFrame, benchmark: DataFrame, window_words: int = 10, short_share: float = 0.0
+) -> DataFrame:
+    """The documents in which no benchmark window occurs; columns as in `documents`.
+
+    An item shorter than a window counts only where it covers more than
+    `short_share` of a document's words, as a short answer is also a common phrase.
+    """
+    clean = _scanned(documents, benchmark, window_words).where(F.col("share") <= short_share)
     return clean.select(*[F.col(c) if c == "text" else F.col(f"others.`{c}`") for c in documents.columns])

@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import no_benchmark_texts
 from shoprec.llm.components import connected_components
 from shoprec.llm.decontamination import benchmark_hits, without_benchmark_texts
 from shoprec.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups
@@ -140,6 +141,16 @@ def test_benchmark_passages_are_found_and_blocks_change_nothing(spark, documents
     assert {r["doc_id"] for r in clean.collect()} == {i for i, e in expected.items() if not e[1]}
 
 
+def test_short_benchmark_items_drop_only_texts_that_they_make_up(spark, tmp_path):
+    long = "a question of more than ten words that has one known answer"
+    items = spark.createDataFrame([(1, "Yes"), (2, "the red house"), (3, long), (4, "we")], "item_id bigint, text string")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = ["yes we saw the red house on the hill", "Yes, yes!", "see the red house", f"before it {long} " + "word " * 90, None, "yes we can"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    kept = no_benchmark_texts(spark, documents, str(tmp_path))
+    assert {r["doc_id"] for r in kept.collect()} == {0, 4, 5}
+
+
 def test_secrets_are_found_and_removed(spark):
     # Invented credentials, none of them ever valid.
     rows = [
