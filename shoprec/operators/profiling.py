@@ -250,17 +250,23 @@ def interaction_density(pairs: DataFrame) -> DataFrame:
     )
 
 
-def interaction_pivot(pairs: DataFrame, users: DataFrame, product_ids, value: str = "interactions") -> DataFrame:
+def interaction_pivot(
+    pairs: DataFrame, users: DataFrame, product_ids, value: str = "interactions", hits: bool = False
+) -> DataFrame:
     """Wide user × product view: one row per user, one 0-filled column per listed product.
 
     `product_ids` must be a bounded list (it becomes the columns); passing it
     explicitly also spares Spark the job that would discover pivot values.
-    Columns are named `product_<id>`.
+    Columns are named `product_<id>`. With `hits` they hold 1 where the user met
+    the product and null elsewhere, instead of counts.
     """
     ids = [int(p) for p in product_ids]
     wanted = pairs.where(F.col("product_id").isin(ids))
     wide = wanted.groupBy("user_id").pivot("product_id", ids).agg(F.sum(value))
     out = users.select("user_id").distinct().join(wide, "user_id", "left")
-    return out.select(
-        "user_id", *[F.coalesce(F.col(f"`{p}`"), F.lit(0)).cast("bigint").alias(f"product_{p}") for p in ids]
-    )
+
+    def cell(p: int) -> Column:
+        count = F.col(f"`{p}`")
+        return F.when(count > 0, F.lit(1)) if hits else F.coalesce(count, F.lit(0))
+
+    return out.select("user_id", *[cell(p).cast("bigint").alias(f"product_{p}") for p in ids])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoprec.functions.category import cast_category, cast_failure
 from shoprec.operators import ranking
+from shoprec.operators.profiling import interaction_pivot
 from shoprec.plans import serving
 from tests import fixture
 
@@ -136,3 +137,10 @@ def test_global_ranking_and_exact_percentiles(spark):
     vals = np.array([r["v"] for r in df.collect()])
     p = ranking.exact_percentiles(df, "v", [0.25, 0.5, 0.8]).collect()[0]
     assert [p["p0"], p["p1"], p["p2"]] == pytest.approx(list(np.percentile(vals, [25, 50, 80])))
+
+
+def test_pivot_shows_counts_or_hits(spark):
+    pairs = spark.createDataFrame([(1, 7, 3), (2, 8, 1)], "user_id bigint, product_id bigint, interactions bigint")
+    counts, hits = (interaction_pivot(pairs, pairs, [7, 8], hits=h).orderBy("user_id").collect() for h in (False, True))
+    assert [tuple(r) for r in counts] == [(1, 3, 0), (2, 0, 1)]
+    assert [tuple(r) for r in hits] == [(1, 1, None), (2, None, 1)]
