@@ -6,19 +6,23 @@ Every job takes the session and the folder that holds `documents`, `benchmark`,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoprec.llm.decontamination import benchmark_hits
+from shoprec.llm.filter_audit import failed_filters, filter_orders, text_filters
 from shoprec.llm.language import identify_languages
 from shoprec.llm.near_duplicates import near_duplicate_groups
 from shoprec.llm.secret_scan import BASE_RULES, find_secrets
 from shoprec.llm.source_mix import mix_sources, word_count
 from shoprec.llm.substring_dedup import without_repeated_passages
+from shoprec.llm.token_files import read_token_files, write_token_files
 from shoprec.llm.url_filter import judge_urls
 from shoprec.sources.tables import table_path
 from shoprec.sources.written import write_and_reload
-from shoprec.workspace import new_run_dir
+from shoprec.workspace import new_run_dir, resolve_out_dir
 
 #: Verdicts for the start of a host and path; the longest one that fits decides.
 URL_RULES = (
@@ -95,3 +99,27 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = _table(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     sizes = write_and_reload(sizes, new_run_dir(spark, "document_sizes"))
     return mix_sources(sizes).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def token_places(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as token ids, and say where each lies in the files, with a checksum of its ids."""
+    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    out = resolve_out_dir(spark, "token_files", out_dir)
+    write_token_files(_table(spark, data_dir, "documents"), tokenizer_path, out, end_id=1)
+    return read_token_files(spark, out).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove per language in each order, and how many labelled documents that costs.
+
+    A: short, B: repetitive, C: many capitals, D: symbols, E: occurs earlier.
+    """
+    documents = _table(spark, data_dir, "documents")
+    conditions = text_filters(F.coalesce("text", F.lit("")))
+    filters = {letter: conditions[name] for letter, name in zip("ABCD", ("short", "repetitive", "capitals", "symbols"))}
+    failed = failed_filters(documents, filters, F.coalesce("lang", F.lit("")), copies="E")
+    labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    labelled = failed.join(labels, "doc_id", "left")
+    return filter_orders(labelled, "ABCDE", {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1})
