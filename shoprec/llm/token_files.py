@@ -11,7 +11,10 @@ within a written part suffice to place every document in the corpus-wide array.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,10 @@ from shoprec.llm.word_arrays import pieces
 from shoprec.sources.written import sub, write_table
 
 #: A block is closed once it holds so many ids; a longer document is a block of its own.
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 16
+
+#: Runs of characters whose ids a Python worker remembers, at some 200 bytes each.
+MOST_RUNS = 500_000
 
 #: One of so many set bits has its place in the table that `EliasFano.select` starts from.
 SAMPLED = 256
@@ -74,25 +80,75 @@ class EliasFano:
         return (marks - np.arange(self.n)) << self.low_bits | low
 
 
-def token_ids(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of the texts (null: none) back to back, and the number of ids of each text.
+class RunEncoder:
+    """Encodes texts run by run between ASCII blanks, and remembers the ids of up to MOST_RUNS runs.
 
-    For tokenizers that drop white space and never join what it separates. Each
-    different run between ASCII blanks is encoded once.
+    For tokenizers that ignore case, drop white space, and keep ASCII letters that
+    follow each other together, as well as marks. So every run has ids of its own,
+    whatever stands beside it, and letters can go straight to the tokenizer's model.
+    The runs seen first are remembered, which holds the frequent ones.
     """
-    runs = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-    words = runs.flatten().dictionary_encode()
-    encoded = tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)
-    known = [e.ids for e in encoded]
-    sizes = np.array([len(x) for x in known], np.int64)
-    flat = np.fromiter((i for x in known for i in x), np.int64, sizes.sum())
-    places = words.indices.to_numpy()
-    counts = sizes[places] if len(places) else np.zeros(0, np.int64)
-    ends = np.concatenate([[0], np.cumsum(counts)])
-    firsts = (np.cumsum(sizes) - sizes)[places] if len(places) else counts
-    ids = flat[np.repeat(firsts - ends[:-1], counts) + np.arange(ends[-1])]
-    bounds = runs.offsets.to_numpy() - runs.offsets[0].as_py()
-    return ids, np.diff(ends[bounds])
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        self.marks: dict[str, list[int]] = {}
+        self.places: dict[str, int] = {}
+        self.ids, self.ends = array("I"), array("q", [0])
+
+    def _add(self, runs: list[str]) -> None:
+        """Append the ids of `runs`, in order."""
+        words = [run.rstrip(punctuation) for run in runs]
+        plain = [word.isascii() and word.isalpha() for word in words]
+        others = [run for run, is_plain in zip(runs, plain) if not is_plain]
+        encoded = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        for run, word, is_plain in zip(runs, words, plain):
+            if is_plain:
+                self.ids.extend([t.id for t in self.model.tokenize(word.lower())])
+                if len(word) < len(run):
+                    self.ids.extend(self._marks(run[len(word) :]))
+            else:
+                self.ids.extend(next(encoded).ids)
+            self.ends.append(len(self.ids))
+
+    def _marks(self, marks: str) -> list[int]:
+        if marks not in self.marks:
+            ids = self.tokenizer.encode(marks, add_special_tokens=False).ids
+            if len(self.marks) >= 1000:
+                return ids
+            self.marks[marks] = ids
+        return self.marks[marks]
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts (null: none) back to back, and the number of ids of each text."""
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        runs = split.flatten().dictionary_encode()
+        different = runs.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = len(self.places)
+        places = list(map(self.places.get, different))
+        new = [run for run, place in zip(different, places) if place is None]
+        places = np.array(places, np.float64)
+        places[np.isnan(places)] = np.arange(known, known + len(new))
+        places = places.astype(np.int64)[runs.indices.to_numpy()]
+        for i in range(0, len(new), 1000):
+            self._add(new[i : i + 1000])
+
+        all_ends = np.array(self.ends)
+        firsts, counts = all_ends[places], all_ends[places + 1] - all_ends[places]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        ids = np.array(self.ids)[np.repeat(firsts - ends[:-1], counts) + np.arange(ends[-1])]
+
+        kept = min(len(new), MOST_RUNS - known)
+        self.places.update(zip(new[:kept], range(known, known + kept)))
+        del self.ends[known + kept + 1 :]
+        del self.ids[self.ends[-1] :]
+        return ids, np.diff(ends[split.offsets.to_numpy() - split.offsets[0].as_py()])
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> RunEncoder:
+    """One encoder for all tasks that a Python worker runs in turn."""
+    return RunEncoder(definition)
 
 
 _BLOCKS = (
@@ -122,12 +178,12 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str, en
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names=names)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+        encoder = _encoder(definition.value)
+        width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         part, start, held = TaskContext.get().partitionId(), 0, 0
         doc_ids, sizes, ids = [], [], []
         for batch in pieces(batches):
-            found, counts = token_ids(tokenizer, batch["text"])
+            found, counts = encoder(batch["text"])
             doc_ids.append(batch["doc_id"])
             sizes.append(counts + 1)
             ids.append(np.insert(found, np.cumsum(counts), end_id))
