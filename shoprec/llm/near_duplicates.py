@@ -13,8 +13,8 @@ pairs. Within a band's bucket every member is first compared with one pivot
 only, on the full sets. That gives links, and families of texts that are at least
 half alike. Most members of a family are then in one linked group. Those left
 outside are compared with the rest of the family in blocks, as one product of
-matrices for each pair of blocks; members that are unlike their pivot are
-compared with the others in their bucket.
+matrices for each pair of blocks. Members that are unlike their pivot are compared
+with those of other families that share one of their rarest sequences.
 
 With 40 bands of 6 coordinates two sets of similarity 0.8 miss each other in
 all bands with a probability of 5 in a million.
@@ -28,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoprec.llm.components import connected_components
@@ -162,6 +162,47 @@ def _linked_across(members: DataFrame, shingle_words: int, percent: int) -> Data
     return pairs.mapInArrow(compare, "low bigint, high bigint")
 
 
+def _sharing_rare_sequences(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs (low, high) of different families that may be linked, one of each being `unlike`.
+
+    A set that shares `percent` hundredths of the union with another has so many
+    sequences in common with it that even its rarest ones, a few more than the
+    other hundredths, hold one of them. So only texts that share a sequence of
+    those can be linked, and passages that many texts have in common pair none.
+    """
+
+    def sequences_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            sets = shingle_sets(batch["text"], shingle_words)
+            sizes = [len(s) for s in sets]
+            owners = pa.array(np.repeat(batch["doc_id"].to_numpy(), sizes))
+            found = pa.array(np.concatenate(sets).view(np.int64))
+            yield pa.RecordBatch.from_arrays([owners, found], names=["doc_id", "sequence"])
+
+    ours = texts.join(members.select("doc_id"), "doc_id", "left_semi")
+    found = ours.select("doc_id", "text").mapInArrow(sequences_of, "doc_id bigint, sequence bigint")
+    counts = found.groupBy("sequence").agg(F.count("*").alias("texts"))
+    by_rarity = Window.partitionBy("doc_id").orderBy("texts", "sequence")
+    size = F.count("*").over(Window.partitionBy("doc_id"))
+    rare = (
+        found.join(counts, "sequence")
+        .withColumns({"place": F.row_number().over(by_rarity), "size": size})
+        .where(f"place <= size - ceil({percent} * size / 100) + 1 and texts > 1")
+        .join(members, "doc_id")
+        .select("sequence", "doc_id", "family", "unlike")
+    )
+    mixed = rare.groupBy("sequence").agg(F.min("family").alias("least"), F.max("family").alias("most")).where("least < most")
+    rare = rare.join(mixed.select("sequence"), "sequence", "left_semi")
+    others = rare.select("sequence", F.col("doc_id").alias("other"), F.col("family").alias("other_family"))
+    return (
+        rare.where("unlike")
+        .join(others, "sequence")
+        .where("family <> other_family")
+        .select(F.least("doc_id", "other").alias("low"), F.greatest("doc_id", "other").alias("high"))
+        .distinct()
+    )
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by near-equal texts.
 
@@ -220,16 +261,14 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
 
     # Members that are not even half like the pivot of their bucket may still be linked with others in it.
     known = alike.select(F.col("low").alias("pivot"), F.col("high").alias("doc_id"))
-    unlike = buckets.where("doc_id > pivot").join(known, ["pivot", "doc_id"], "left_anti")
-    near_size = f"100 * least(n_other, n_shingles) >= {percent} * greatest(n_other, n_shingles)"
-    second = (
-        unlike.select("bucket", F.col("pivot").alias("tried"), F.col("doc_id").alias("other"), F.col("n_shingles").alias("n_other"))
-        .join(buckets.select("bucket", "doc_id", "n_shingles"), "bucket")
-        .where(f"doc_id <> other and doc_id <> tried and {near_size}")
-        .select(F.least("other", "doc_id").alias("low"), F.greatest("other", "doc_id").alias("high"))
-        .distinct()
-    )
-    rest = _compared(second, texts, shingle_words, percent).where("linked").select("low", "high")
+    unlike = buckets.where("doc_id > pivot").join(known, ["pivot", "doc_id"], "left_anti").select("bucket", "doc_id")
+    near = buckets.join(unlike.select("bucket").distinct(), "bucket", "left_semi").select("doc_id").distinct()
+    near = near.join(unlike.select("doc_id", F.lit(True).alias("unlike")).distinct(), "doc_id", "left").join(
+        families.select(F.col("node").alias("doc_id"), "family"), "doc_id", "left"
+    ).withColumn("family", F.coalesce("family", "doc_id"))
+    near = write_and_reload(near, sub(run, "near"))
+    second = _sharing_rare_sequences(near, texts, shingle_words, percent)
+    rest = _compared(alike_in_size(second), texts, shingle_words, percent).where("linked").select("low", "high")
     more = write_and_reload(across.union(rest), sub(run, "more_links"))
     groups = connected_components(links.union(more))
 

@@ -69,7 +69,8 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {**{i: 0 for i in range(1, 61)}, **{i: 100 for i in range(101, 140)}}
 
 
-def test_near_duplicates_equal_all_pairs(documents, texts):
+def groups_by_all_pairs(texts):
+    """Each text's 5-word sequences, and the smallest id that it reaches over links of all pairs."""
     sets = {}
     for i, t in texts.items():
         w = re.findall(r"[^\x20\x09-\x0D]+", lower(t or ""))
@@ -80,6 +81,22 @@ def test_near_duplicates_equal_all_pairs(documents, texts):
             if a < b and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
+    return sets, group
+
+
+def test_near_duplicates_among_texts_that_share_a_long_passage(spark):
+    rng = random.Random(8)
+    words = [f"v{i}" for i in range(3000)]
+    passage = " ".join(rng.choices(words, k=90))
+    texts = [f"{passage} {' '.join(rng.choices(words, k=rng.choice([60, 110, 200])))}" for _ in range(120)]
+    texts += [t + " " + " ".join(rng.choices(words, k=k)) for t, k in zip(texts[40:80], [2, 9, 30, 45, 60] * 8)]
+    sets, group = groups_by_all_pairs(dict(enumerate(texts)))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(rows).collect()} == group
+
+
+def test_near_duplicates_equal_all_pairs(documents, texts):
+    sets, group = groups_by_all_pairs(texts)
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicate_groups(documents).collect()}
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
     kept = keep_one_of_each_group(documents)
