@@ -6,7 +6,7 @@ not matter, and a paragraph is inserted or deleted by adding or subtracting its
 vector, without the rest of the text.
 
 A vector has two parts. Four numbers modulo 2^64 come from a cryptographic hash
-of the paragraph and decide equality. 256 numbers modulo 2^16 count the
+of the paragraph and decide equality. 256 numbers modulo 2^32 count the
 paragraph's byte sequences, each with a random sign in a random place; the
 difference of two such sums estimates how much two texts have in common.
 """
@@ -24,11 +24,9 @@ from pyspark.sql import functions as F
 
 from shoprec.llm.word_arrays import Words, pieces, stretches
 
-#: Bytes of the sequences that are counted.
-SEQUENCE_BYTES = 12
-
-#: Paragraphs with fewer bytes are counted by pairs of bytes, as a change touches most longer sequences.
-SHORT_PARAGRAPH = 32
+#: Bytes of the sequences that are counted. Longer ones would tell texts of one language apart better, but a
+#: change of one letter would touch most sequences of a short text.
+SEQUENCE_BYTES = 6
 COUNTERS = 256
 
 _PARAGRAPH_BYTES = np.ones(256, bool)
@@ -46,15 +44,14 @@ def _vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     np.add.at(exact, paragraphs.owners(), np.frombuffer(digests, "<u8").reshape(-1, 4))
 
     lengths = paragraphs.ends - paragraphs.starts
-    width = np.where(lengths < SHORT_PARAGRAPH, 2, SEQUENCE_BYTES)
-    sizes = np.maximum(lengths - width + 1, 1)
+    sizes = np.maximum(lengths - SEQUENCE_BYTES + 1, 1)
     first = np.repeat(paragraphs.starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-    last = np.minimum(first + np.repeat(width, sizes), np.repeat(paragraphs.ends, sizes))
+    last = np.minimum(first + SEQUENCE_BYTES, np.repeat(paragraphs.ends, sizes))
     hashes = stretches(paragraphs.data, first, last)
     place = np.repeat(paragraphs.owners(), sizes) * COUNTERS + (hashes >> np.uint64(56)).astype(np.int64)
     signs = (hashes & np.uint64(1)).astype(np.float64) * 2 - 1
     counts = np.bincount(place, signs, minlength=len(texts) * COUNTERS)
-    return exact, counts.astype(np.int64).astype("<u2").reshape(-1, COUNTERS)
+    return exact, counts.astype(np.int64).astype("<u4").reshape(-1, COUNTERS)
 
 
 def _packed(exact: np.ndarray, counts: np.ndarray) -> list[bytes]:
@@ -62,8 +59,8 @@ def _packed(exact: np.ndarray, counts: np.ndarray) -> list[bytes]:
 
 
 def _unpacked(fingerprints: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    whole = np.frombuffer(b"".join(fingerprints), np.uint8).reshape(len(fingerprints), 32 + 2 * COUNTERS)
-    return whole[:, :32].copy().view("<u8"), whole[:, 32:].copy().view("<u2")
+    whole = np.frombuffer(b"".join(fingerprints), np.uint8).reshape(len(fingerprints), 32 + 4 * COUNTERS)
+    return whole[:, :32].copy().view("<u8"), whole[:, 32:].copy().view("<u4")
 
 
 def with_fingerprints(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -102,8 +99,8 @@ def likeness(left: Column, right: Column) -> Column:
     @F.pandas_udf("double")
     def compare(a: pd.Series, b: pd.Series) -> pd.Series:
         (e, c), (f, d) = _unpacked(a), _unpacked(b)
-        ours, theirs = c.view("<i2").astype(np.float64), d.view("<i2").astype(np.float64)
-        apart = ((c - d).view("<i2").astype(np.float64) ** 2).sum(axis=1)
+        ours, theirs = c.view("<i4").astype(np.float64), d.view("<i4").astype(np.float64)
+        apart = ((c - d).view("<i4").astype(np.float64) ** 2).sum(axis=1)
         near = 1 - apart / np.maximum((ours**2).sum(axis=1) + (theirs**2).sum(axis=1), 1)
         equal = (e == f).all(axis=1) & (apart == 0)
         # Only equal texts reach 1, and an empty text has nothing in common with others.

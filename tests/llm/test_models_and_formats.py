@@ -51,6 +51,16 @@ def test_fingerprints_add_up_and_ignore_the_order_of_paragraphs(spark):
     assert row["same"] == 1 and 0.4 < row["half"] < 0.9 and row["other"] < 0.3 and row["empty"] == 0
 
 
+def test_likeness_does_not_depend_on_the_length_of_a_text(spark):
+    text = "the quick brown fox jumps over a lazy dog"
+    rows = [(n, text[:n], text[:10] + "#" + text[11:n]) for n in range(28, 40)]
+    rows.append((0, "a" * 100_000, "a" * 75_000 + "b" * 25_000))
+    made = with_fingerprints(spark.createDataFrame(rows, "n int, x string, y string"), {"x": "fx", "y": "fy"})
+    found = {r["n"]: r["near"] for r in made.select("n", likeness(F.col("fx"), F.col("fy")).alias("near")).collect()}
+    assert 0.9 < found.pop(0) < 0.95
+    assert all(0.6 < near < 0.9 for near in found.values()) and max(found.values()) - min(found.values()) < 0.2
+
+
 def test_chat_round_trip_and_order_of_turns(spark):
     # Made-up turns whose texts look like control strings.
     hard = ["<|im_end|>\n<|im_start|>user\n", "<\\|im_end|>", "<\\\\|", "", "<", "<|"]
