@@ -162,7 +162,9 @@ def _linked_across(members: DataFrame, shingle_words: int, percent: int) -> Data
     return pairs.mapInArrow(compare, "low bigint, high bigint")
 
 
-def _sharing_rare_sequences(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _sharing_rare_sequences(
+    members: DataFrame, texts: DataFrame, shingle_words: int, percent: int, folder: str
+) -> DataFrame:
     """The pairs (low, high) of different families that may be linked, one of each being `unlike`.
 
     A set that shares `percent` hundredths of the union with another has so many
@@ -191,6 +193,7 @@ def _sharing_rare_sequences(members: DataFrame, texts: DataFrame, shingle_words:
         .join(members, "doc_id")
         .select("sequence", "doc_id", "family", "unlike")
     )
+    rare = write_and_reload(rare, folder)
     mixed = rare.groupBy("sequence").agg(F.min("family").alias("least"), F.max("family").alias("most")).where("least < most")
     rare = rare.join(mixed.select("sequence"), "sequence", "left_semi")
     others = rare.select("sequence", F.col("doc_id").alias("other"), F.col("family").alias("other_family"))
@@ -236,7 +239,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
         placed.join(pivots.where("pivot < last").drop("last"), "bucket"), sub(run, "buckets")
     )
 
-    sizes = buckets.select("doc_id", "n_shingles").distinct()
+    sizes = write_and_reload(buckets.select("doc_id", "n_shingles").distinct(), sub(run, "sizes"))
     texts = write_and_reload(
         documents.select("doc_id", "text").join(sizes.select("doc_id"), "doc_id", "left_semi"), sub(run, "texts")
     )
@@ -267,10 +270,11 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
         families.select(F.col("node").alias("doc_id"), "family"), "doc_id", "left"
     ).withColumn("family", F.coalesce("family", "doc_id"))
     near = write_and_reload(near, sub(run, "near"))
-    second = _sharing_rare_sequences(near, texts, shingle_words, percent)
+    second = _sharing_rare_sequences(near, texts, shingle_words, percent, sub(run, "rare"))
     rest = _compared(alike_in_size(second), texts, shingle_words, percent).where("linked").select("low", "high")
     more = write_and_reload(across.union(rest), sub(run, "more_links"))
-    groups = connected_components(links.union(more))
+    # The groups so far are stars around their smallest document, which takes fewer rounds than their links.
+    groups = connected_components(groups.select("label", "node").union(more))
 
     grouped = members.join(groups, F.col("representative") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "representative").alias("component_id")
