@@ -12,6 +12,7 @@ one join, and no task ever holds more than its range partition.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -86,26 +87,43 @@ def rank_within(
     return out.drop("__part", "__row", "__first", "__n", "__before")
 
 
-def exact_percentiles(df: DataFrame, value_col: str, probs: Sequence[float]) -> DataFrame:
-    """One row with column `p<i>` per probability: linear-interpolated percentiles.
+def exact_percentiles(
+    df: DataFrame, value_col: str, probs: Sequence[float], bins: int = 1024
+) -> list[float | None]:
+    """The linearly interpolated percentile of each probability; None without values.
 
-    Values are ranked by a distributed sort, so no task holds all values. Null
-    values are ignored; with no values every column is null.
+    The values next to each percentile are found by counting: each pass counts the
+    values in `bins` equal parts of the ranges that still hold a wanted one, and goes
+    on with the part that it lies in, until that holds one value, however often it
+    occurs. So nothing is sorted or shuffled but the counts. Nulls and values that
+    are not finite are ignored.
     """
-    vals = df.select(F.col(value_col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    ranked = rank_within(vals, [], [F.col("v")], rank_col="r")
-    total = vals.agg(F.count(F.lit(1)).alias("k"))
-    wanted = total.select(
-        "k",
-        F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("i", "p"),
-    ).where(F.col("k") > 0)
-    wanted = wanted.withColumn("pos", F.col("p") * (F.col("k") - 1))
-    wanted = wanted.withColumn("lo", F.floor("pos") + 1).withColumn("hi", F.ceil("pos") + 1)
-    picks = F.broadcast(wanted.select("i", "pos", "lo", "hi"))
-    lo = ranked.join(picks, ranked.r == picks.lo).select("i", "pos", "lo", F.col("v").alias("v_lo"))
-    hi = ranked.join(picks, ranked.r == picks.hi).select("i", F.col("v").alias("v_hi"))
-    vals_at = lo.join(hi, "i").select(
-        "i", (F.col("v_lo") + (F.col("pos") - (F.col("lo") - 1)) * (F.col("v_hi") - F.col("v_lo"))).alias("q")
-    )
-    wide = vals_at.agg(*[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"p{i}") for i in range(len(probs))])
-    return wide
+    vals = df.select(F.col(value_col).cast("double").alias("v")).where(F.abs("v") < float("inf")).persist()
+    n, low, high = vals.agg(F.count("v"), F.min("v"), F.max("v")).first()
+    if not n:
+        vals.unpersist()
+        return [None] * len(probs)
+    positions = [p * (n - 1) for p in probs]
+    # Per wanted place (from 0): the range that holds it, and how many values lie before that range.
+    within = {place: (low, high, 0) for x in positions for place in (math.floor(x), math.ceil(x))}
+    while open_ranges := sorted({r for r in within.values() if r[0] < r[1]}):
+        part = F.lit(None).cast("struct<range:int,bin:int>")
+        for i, (first, last, _) in enumerate(open_ranges):
+            place = F.floor((F.col("v") - F.lit(first)) / F.lit(last - first) * bins)
+            found = F.struct(F.lit(i).alias("range"), F.least(place, F.lit(bins - 1)).cast("int").alias("bin"))
+            part = F.when(F.col("v").between(first, last), found).otherwise(part)
+        counts = vals.select("v", part.alias("part")).where("part is not null").groupBy("part").agg(
+            F.count("v").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")
+        )
+        before = {i: r[2] for i, r in enumerate(open_ranges)}
+        narrower = {r: [] for r in open_ranges}
+        for row in sorted(counts.collect(), key=lambda r: r["part"]):
+            i = row["part"]["range"]
+            narrower[open_ranges[i]].append((row["low"], row["high"], before[i]))
+            before[i] += row["n"]
+        for place, r in within.items():
+            if r in narrower:
+                within[place] = [x for x in narrower[r] if x[2] <= place][-1]
+    vals.unpersist()
+    at = {place: r[0] for place, r in within.items()}
+    return [at[math.floor(x)] + (x - math.floor(x)) * (at[math.ceil(x)] - at[math.floor(x)]) for x in positions]

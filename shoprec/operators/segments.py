@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoprec.functions.category import TARGET_CATEGORIES
 from shoprec.operators.ranking import rank_within
 
 
@@ -51,16 +52,36 @@ def segment_activity(pairs: DataFrame, assignment: DataFrame) -> DataFrame:
     )
 
 
-def segment_top_products(activity: DataFrame, castable: DataFrame, n: int = 10) -> DataFrame:
+def segment_top_products(pairs: DataFrame, assignment: DataFrame, castable: DataFrame, n: int = 10) -> DataFrame:
     """(group_id, category, rank, product_id, activities): top n per segment and category.
 
-    Ties break by ascending product_id. A row_number filter lets Spark keep
-    only n rows per group in each partition before the shuffle.
+    `pairs` is (user_id, product_id, interactions). Ties break by ascending
+    product_id. Where a segment touched fewer than n products of a category, the
+    list is filled up with the smallest ids of products that other segments saw.
+    Only a category's n smallest ids can be needed for that: each of them that the
+    segment touched is in its list already. So the few candidates per category are
+    added to what the segments did touch, and no segment is paired with all products.
     """
-    joined = activity.join(castable.select("product_id", "category"), "product_id", "inner")
-    w = Window.partitionBy("group_id", "category").orderBy(F.desc("activities"), F.asc("product_id"))
-    ranked = joined.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    return ranked.select(
+    listed = castable.select("product_id", "category").where(F.col("category").isNotNull())
+    tagged = pairs.join(assignment, "user_id", "inner")
+    touched = tagged.groupBy("group_id", "product_id").agg(F.sum("interactions").cast("bigint").alias("activities"))
+    best = Window.partitionBy("group_id", "category").orderBy(F.desc("activities"), F.asc("product_id"))
+    top = touched.join(listed, "product_id").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+
+    smallest = Window.partitionBy("category").orderBy("product_id")
+    seen = pairs.select("product_id").distinct().join(listed, "product_id")
+    fill = seen.withColumn("place", F.row_number().over(smallest)).where(F.col("place") <= n).drop("place")
+    categories = F.explode(F.array(*[F.lit(c) for c in TARGET_CATEGORIES])).alias("category")
+    untouched = tagged.select("group_id").distinct().select("group_id", categories).join(F.broadcast(fill), "category")
+
+    columns = ["group_id", "category", "product_id"]
+    candidates = top.select(*columns, "activities").unionByName(
+        untouched.select(*columns, F.lit(0).cast("bigint").alias("activities"))
+    )
+    ranked = candidates.groupBy(*columns).agg(F.max("activities").alias("activities")).withColumn(
+        "rank", F.row_number().over(best)
+    )
+    return ranked.where(F.col("rank") <= n).select(
         "group_id", "category", F.col("rank").cast("int").alias("rank"), "product_id", "activities"
     )
 

@@ -100,27 +100,15 @@ def kernel_density(values: DataFrame, series: str = "series", value: str = "v",
 def box_summary(values: DataFrame, value: str) -> DataFrame:
     """One row (q1, median, q3, low_whisker, high_whisker, outliers) of a column.
 
-    Quartiles interpolate linearly and come from a distributed sort; whiskers
-    are the extreme values within 1.5 interquartile ranges.
+    Quartiles interpolate linearly; whiskers are the extreme values within 1.5
+    interquartile ranges.
     """
-    vals = values.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    q = exact_percentiles(vals, "v", [0.25, 0.5, 0.75]).select(
-        F.col("p0").alias("q1"), F.col("p1").alias("median"), F.col("p2").alias("q3")
-    )
-    fences = q.select(
-        "q1", "median", "q3",
-        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo_fence"),
-        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi_fence"),
-    )
-    joined = vals.crossJoin(F.broadcast(fences))
-    inside = (F.col("v") >= F.col("lo_fence")) & (F.col("v") <= F.col("hi_fence"))
-    whiskers = joined.agg(
-        F.min(F.when(inside, F.col("v"))).alias("low_whisker"),
-        F.max(F.when(inside, F.col("v"))).alias("high_whisker"),
+    quartiles = exact_percentiles(values, value, [0.25, 0.5, 0.75])
+    q1, median, q3 = (F.lit(q).cast("double") for q in quartiles)
+    v, reach = F.col(value).cast("double"), 1.5 * (q3 - q1)
+    inside = (v >= q1 - reach) & (v <= q3 + reach)
+    return values.agg(
+        F.min(F.when(inside, v)).alias("low_whisker"),
+        F.max(F.when(inside, v)).alias("high_whisker"),
         F.count_if(~inside).alias("outliers"),
-    )
-    return fences.crossJoin(whiskers).select(
-        "q1", "median", "q3", "low_whisker", "high_whisker", F.coalesce("outliers", F.lit(0)).cast("bigint").alias(
-            "outliers"
-        )
-    )
+    ).select(q1.alias("q1"), median.alias("median"), q3.alias("q3"), "low_whisker", "high_whisker", "outliers")

@@ -81,8 +81,7 @@ def segment_model(spark: SparkSession, data_dir: str, events: DataFrame, n_init:
     """(assignment, top-ten lists) of the segment model fit on `events`."""
     pairs = _pairs(events).checkpoint(eager=True)
     assignment = learn_segments(pairs, n_init=n_init)
-    activity = segments.segment_activity(pairs, assignment)
-    lists = segments.segment_top_products(activity, segment_plans.castable_products(spark, data_dir))
+    lists = segments.segment_top_products(pairs, assignment, segment_plans.castable_products(spark, data_dir))
     return assignment, lists
 
 
@@ -119,7 +118,7 @@ def build_profile_model(
     return spark.read.parquet(sub(out, "rankings"))
 
 
-def _written_windows(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+def written_windows(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
     """The training events, and the next-item pairs of the held-out windows, from one written split."""
     split = write_and_reload(events_with_split(spark, data_dir), sub(out, "split"))
     castable = segment_plans.castable_products(spark, data_dir)
@@ -144,7 +143,7 @@ def _segment_score(
 def evaluate_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_init: int = 50) -> DataFrame:
     """Fit both models on the training events and score them on the same held-out windows."""
     out = resolve_out_dir(spark, "evaluate_models", out_dir)
-    train, pairs = _written_windows(spark, data_dir, out)
+    train, pairs = written_windows(spark, data_dir, out)
     return _popular_score(spark, data_dir, train, pairs).unionByName(
         _segment_score(spark, data_dir, train, pairs, sub(out, "advanced"), n_init)
     )
@@ -167,7 +166,7 @@ def release_best_model(
     """
     out = resolve_out_dir(spark, "release_best_model", out_dir)
     further = dict(further_models or {})
-    train, pairs = _written_windows(spark, data_dir, out)
+    train, pairs = written_windows(spark, data_dir, out)
     scores = _popular_score(spark, data_dir, train, pairs).unionByName(
         _segment_score(spark, data_dir, train, pairs, sub(out, "advanced"), n_init)
     )
@@ -228,7 +227,7 @@ def place_new_users(
     )
     segment_means = means.orderBy("group_id").collect()
     if not segment_means:
-        return known
+        return spark.createDataFrame([], "user_id bigint, group_id int, interactions bigint")
     counts = _pairs(events.where(~early).join(known, "user_id", "left_anti")).join(directions, "product_id", "left")
     placed = counts.groupBy("user_id").agg(
         F.sum(F.when(F.col("v0").isNotNull(), F.col("interactions")).otherwise(0)).alias("interactions"),

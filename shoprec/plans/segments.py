@@ -94,8 +94,7 @@ def segment_lists(spark: SparkSession, data_dir: str, assignment: DataFrame | No
     pairs = _pairs(spark, data_dir)
     if assignment is None:
         assignment = segments.modulo_assignment(pairs, SEGMENTS)
-    activity = segments.segment_activity(pairs, assignment)
-    return segments.segment_top_products(activity, castable_products(spark, data_dir), n)
+    return segments.segment_top_products(pairs, assignment, castable_products(spark, data_dir), n)
 
 
 def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +134,7 @@ def user_recommendations_batch(spark: SparkSession, data_dir: str, out_dir: str
     out = resolve_out_dir(spark, "user_recommendations", out_dir)
     pairs = _pairs(spark, data_dir)
     assignment = segments.modulo_assignment(pairs, SEGMENTS)
-    lists = segments.segment_top_products(
-        segments.segment_activity(pairs, assignment), castable_products(spark, data_dir)
-    )
+    lists = segments.segment_top_products(pairs, assignment, castable_products(spark, data_dir))
     arrays = segments.ranked_arrays(lists, ["group_id", "category"])
     per_user = assignment.join(F.broadcast(arrays), "group_id", "inner").select(
         "user_id", "category", "recommendations"

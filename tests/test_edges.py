@@ -90,6 +90,7 @@ def test_validation_order_and_parsing(spark, shop_with_requests):
     assert msg[11] == "unknown model type!"
     assert rows[17]["user_id"] == 2 and rows[17]["status"] is None
     assert rows[3]["model"] is None and rows[11]["model"] == "BASIC "
+    assert all(rows[k]["user_id"] is None and rows[k]["model"] is None for k in (1, 2, 3, 4))
 
 
 def test_serving_statuses(spark, shop_with_requests):
@@ -135,8 +136,20 @@ def test_global_ranking_and_exact_percentiles(spark):
     got = ranking.rank_within(df, [], [F.asc("id")], "r", num_partitions=5)
     assert sorted(r["r"] for r in got.collect()) == list(range(1, df.count() + 1))
     vals = np.array([r["v"] for r in df.collect()])
-    p = ranking.exact_percentiles(df, "v", [0.25, 0.5, 0.8]).collect()[0]
-    assert [p["p0"], p["p1"], p["p2"]] == pytest.approx(list(np.percentile(vals, [25, 50, 80])))
+    assert ranking.exact_percentiles(df, "v", [0.25, 0.5, 0.8]) == pytest.approx(list(np.percentile(vals, [25, 50, 80])))
+
+
+def test_percentiles_are_found_by_counting(spark):
+    rng = np.random.default_rng(1)
+    # Most values equal, a few far away and some next to each other.
+    values = np.concatenate([np.full(700, 9.99), rng.lognormal(3, 4, 300), 5 + np.arange(40) * 1e-15, [-1e12, 1e-300]])
+    rows = [(float(v),) for v in values] + [(None,), (float("nan"),)]
+    column = spark.createDataFrame(rows, "v double").repartition(5)
+    probs = [0, 0.04, 0.25, 0.5, 0.75, 0.9, 0.999, 1]
+    wanted = np.percentile(values, [100 * p for p in probs]).tolist()
+    for bins in (2, 1024):
+        assert ranking.exact_percentiles(column, "v", probs, bins) == pytest.approx(wanted, rel=1e-12)
+    assert ranking.exact_percentiles(column.where("v is null"), "v", [0.5]) == [None]
 
 
 def test_pivot_shows_counts_or_hits(spark):

@@ -89,7 +89,7 @@ def _given_assignment(spark):
 def test_segment_lists_pad_with_zero_activity(spark, shop):
     pairs = profiling.interaction_counts(spark, shop)
     activity = segments.segment_activity(pairs, _given_assignment(spark))
-    lists = segments.segment_top_products(activity, segment_plans.castable_products(spark, shop))
+    lists = segments.segment_top_products(pairs, _given_assignment(spark), segment_plans.castable_products(spark, shop))
     got = {}
     for r in lists.orderBy("group_id", "category", "rank").collect():
         got.setdefault((r["group_id"], r["category"]), []).append(r["product_id"])

@@ -209,7 +209,7 @@ def test_best_model_is_released(spark, sf0001, tmp_path):
     group = {r["user_id"]: r["group_id"] for r in spark.read.parquet(out + "/advanced/assignment").collect()}
     lists = {(r["group_id"], r["category"], r["product_id"])
              for r in spark.read.parquet(out + "/advanced/lists").collect()}
-    _, pairs = learning._written_windows(spark, sf0001, out + "-again")
+    _, pairs = learning.written_windows(spark, sf0001, out + "-again")
     hits = sum((group.get(r["user_id"]), r["category"], r["next_product_id"]) in lists for r in pairs.collect())
     assert rows["advanced"]["hits"] == hits
 
