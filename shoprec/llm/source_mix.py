@@ -62,21 +62,22 @@ def mix_sources(documents: DataFrame, cycle: int = 3, seed: int = 0) -> DataFram
     """Choose how many words of each document enter the mix.
 
     `documents` has doc_id, source and size (words), and any other columns but
-    the new ones. Adds source_size, target (both of the source) and taken, the
-    document's words in the mix, repeats counted. The document at which a budget
-    runs out enters with the words that are left. Null is a source of its own. A
+    those added: source_size, target (both of the source) and taken, the document's
+    words in the mix, repeats counted. The document at which a budget runs out
+    enters with the words that are left. Null is a source of its own. A
     source without words takes nothing. The same rows give the same result.
     """
     run = new_run_dir(documents.sparkSession, "source_mix")
     # A key that is never null lets the join and the running totals share one shuffle.
-    keyed = documents.withColumns(
+    # The rows themselves travel as one column, whatever names they have.
+    rows = documents.select("doc_id", "source", "size", F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
+    keyed = rows.withColumns(
         {
             "mix_source": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")),
             "mix_key": F.xxhash64(F.lit(seed), "doc_id", "size"),
         }
     )
-    rows = documents.count()
-    bits = max(0, (rows // RANGE_ROWS).bit_length())
+    bits = max(0, (documents.count() // RANGE_ROWS).bit_length())
     keyed = keyed.withColumn("mix_range", F.shiftrightunsigned("mix_key", 64 - bits) if bits else F.lit(0).cast("bigint"))
 
     ranges = write_and_reload(
@@ -99,5 +100,5 @@ def mix_sources(documents: DataFrame, cycle: int = 3, seed: int = 0) -> DataFram
     return (
         keyed.join(starts, ["mix_source", "mix_range"])
         .withColumn("taken", taken.cast("bigint"))
-        .select(*[F.col(f"`{c}`") for c in documents.columns], "source_size", "target", "taken")
+        .select(*[F.col(f"row.`{c}`") for c in documents.columns], "source_size", "target", "taken")
     )

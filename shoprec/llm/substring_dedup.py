@@ -1,12 +1,12 @@
-"""Removal of passages that occur earlier in the corpus, by relative Lempel-Ziv parsing.
+"""Removal of passages that occur earlier in the corpus.
 
-A document is parsed from left to right against all text before it: a factor is
-a run of words that can be copied from one earlier place, as (source document,
-source position, length). Factors of at least `window_words` words are
-duplicate spans. Where one factor ends, the next window is looked up anew, so a
-passage that goes on elsewhere stays covered across the boundary.
+Windows of `window_words` words that occur earlier are found by their hashes, and
+each document's matches are strung together to factors: runs of words that can be
+copied from one earlier place, as (source document, source position, length).
+Where one factor ends, the next match starts another, so a passage that goes on
+elsewhere stays covered across the boundary.
 
-The reference is the whole corpus, indexed in blocks that Spark spreads by hash:
+The whole corpus is indexed, in parts that Spark spreads by hash:
 
 1. Every window of words contains an anchor, its 8-word sequence with the
    smallest hash. Equal windows have equal anchors, so only windows whose anchor
@@ -14,7 +14,7 @@ The reference is the whole corpus, indexed in blocks that Spark spreads by hash:
    positions and are counted with partial sums.
 2. The windows around repeated anchors are looked up in the index: the first
    place of each window.
-3. Each document's matches come back to it and are parsed into factors.
+3. Each document's matches come back to it and are strung together.
 
 Frequent passages are only ever counted or reduced to their first place before
 a shuffle, never gathered.

@@ -220,7 +220,9 @@ def test_nothing_of_a_private_key_remains(spark):
 
 
 def test_mix_meets_every_source_target(documents, texts):
-    rows = mix_sources(documents.withColumn("size", word_count(F.col("text")))).collect()
+    clashing = {c: F.lit("own") for c in ("range_start", "mix_key", "mix_source", "mix_range", "row")}
+    rows = mix_sources(documents.withColumn("size", word_count(F.col("text"))).withColumns(clashing)).collect()
+    assert all(r[c] == "own" for r in rows for c in clashing)
     assert len(rows) == len(texts)
     sizes, targets, taken = defaultdict(int), {}, defaultdict(int)
     for r in rows:
