@@ -77,18 +77,20 @@ def segment_users(spark: SparkSession, data_dir: str, n_init: int = 50) -> DataF
     return learn_segments(_pairs(_events(spark, data_dir)), n_init=n_init)
 
 
-def segment_model(spark: SparkSession, data_dir: str, events: DataFrame, n_init: int = 50):
-    """(assignment, top-ten lists) of the segment model fit on `events`."""
+def segment_model(events: DataFrame, castable: DataFrame, n_init: int = 50, k: int = SEGMENTS):
+    """(assignment, top-ten lists) of the segment model fit on `events`, listing `castable` products."""
     pairs = _pairs(events).checkpoint(eager=True)
-    assignment = learn_segments(pairs, n_init=n_init)
-    lists = segments.segment_top_products(pairs, assignment, segment_plans.castable_products(spark, data_dir))
-    return assignment, lists
+    assignment = learn_segments(pairs, k=k, n_init=n_init)
+    return assignment, segments.segment_top_products(pairs, assignment, castable)
 
 
-def build_segment_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_init: int = 50) -> DataFrame:
+def build_segment_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_init: int = 50, k: int = SEGMENTS
+) -> DataFrame:
     """Fit the segment model on all events and save its assignment and lists."""
     out = resolve_out_dir(spark, "segment_model", out_dir)
-    assignment, lists = segment_model(spark, data_dir, _events(spark, data_dir), n_init)
+    castable = segment_plans.castable_products(spark, data_dir)
+    assignment, lists = segment_model(_events(spark, data_dir), castable, n_init, k)
     _, saved_lists = segment_plans.save_segment_tables(assignment, lists, out)
     return saved_lists
 
@@ -136,7 +138,8 @@ def _segment_score(
     spark: SparkSession, data_dir: str, train: DataFrame, pairs: DataFrame, out: str, n_init: int
 ) -> DataFrame:
     complete = train.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
-    assignment, lists = segment_plans.save_segment_tables(*segment_model(spark, data_dir, complete, n_init), out)
+    castable = segment_plans.castable_products(spark, data_dir)
+    assignment, lists = segment_plans.save_segment_tables(*segment_model(complete, castable, n_init), out)
     return evaluation.segment_hits(pairs, assignment, lists).select(F.lit("advanced").alias("model"), "*")
 
 
@@ -214,9 +217,9 @@ def place_new_users(
     sigma, users, items = factors.truncated_svd(_pairs(events.where(early)), "interactions", RANK)
     assigned = clustering.kmeans_assignment(users, "user_id", "factors", k=SEGMENTS, n_init=n_init)
     known = write_and_reload(assigned, sub(out, "assignment"))
-    scale = [1.0 / s if s > 0 else 0.0 for s in sigma]
+    loadings = factors.directions(sigma, items)
     directions = write_and_reload(
-        items.select("product_id", *[(F.col("factors")[j] * f).alias(f"v{j}") for j, f in enumerate(scale)]),
+        loadings.select("product_id", *[F.col("factors")[j].alias(f"v{j}") for j in range(len(sigma))]),
         sub(out, "directions"),
     )
     means = write_and_reload(
