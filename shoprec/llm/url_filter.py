@@ -1,12 +1,13 @@
 """Filter URLs with host and path rules, and with path templates learned from them.
 
-Rules decide the URLs that they fit. For the rest, all paths form one tree, to
-their full depth: a segment with few URLs is a variable and becomes `*`, so that
-thousands of paths share a few templates. URLs with a rule label the branches of
-each host. A branch whose share of allowed URLs differs significantly from its
-parent's stands alone; the others are merged with their siblings. A template is
-rejected when its share, smoothed towards that of the same template on all hosts,
-is below half.
+Rules decide the URLs that they fit. For the rest, the paths of each host form a
+tree, to their full depth. Where many values with few paths each stand in one
+place, they are variables and become `*`, so that thousands of paths share a few
+templates. A host with few pages also keeps the segments that are fixed in the
+tree of all hosts together. URLs with a rule label the branches of each host. A
+branch whose share of allowed URLs differs significantly from its parent's stands
+alone; the others are merged with their siblings. A template is rejected when its
+share, smoothed towards that of the same template on all hosts, is below half.
 
 Everything is built from DataFrame expressions, joins and partial aggregates.
 """
@@ -14,6 +15,7 @@ Everything is built from DataFrame expressions, joins and partial aggregates.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +23,8 @@ from pyspark.sql import functions as F
 from shoprec.sources.written import remove_own, sub, write_and_reload
 from shoprec.workspace import new_run_dir
 
-#: A segment with fewer URLs, on all hosts together, is a variable.
-LEAST_URLS = 10
+#: Stands for all hosts together; no host has a slash.
+ALL_HOSTS = "/"
 
 #: Weight of the share found on all hosts, in URLs.
 SMOOTHING = 10.0
@@ -55,24 +57,61 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return fits
 
 
-def _with_templates(urls: DataFrame, run: str) -> DataFrame:
-    """Add `template`, the path with its variable segments as `*`; each level of the tree is written below `run`."""
-    spark = urls.sparkSession
+def _fixed_segments(nodes: DataFrame) -> DataFrame:
+    """(host, parent, segment) of the segments that are no variables.
+
+    A segment is fixed when the square of its number of paths exceeds the number of
+    different segments in its place. Ids lead to few paths each however many there
+    are, and sections to many, so the answer doesn't depend on the size of a host.
+    """
+    segments = nodes.groupBy("host", "parent", "segment").agg(F.count("*").alias("paths"))
+    places = segments.groupBy("host", "parent").agg(F.count("*").alias("values"))
+    fixed = segments.join(places, ["host", "parent"]).where(F.col("paths") * F.col("paths") > F.col("values"))
+    return fixed.select("host", "parent", "segment")
+
+
+def _with_templates(paths: DataFrame, run: str) -> DataFrame:
+    """Add `template` to rows of host, path, allow and block, one per host and path.
+
+    Segments are judged by what else stands below the same template. The templates
+    above them follow from the same step, so it is repeated until none changes: once
+    more than variables lie below each other, whatever the depth of the paths.
+    Each step is written below `run`.
+    """
+    spark = paths.sparkSession
+    nothing = F.lit(0).cast("bigint")
+    everywhere = paths.select(F.lit(ALL_HOSTS).alias("host"), "path", nothing.alias("allow"), nothing.alias("block"))
     segments = F.split(F.regexp_replace("path", "^/", ""), "/")
-    urls = write_and_reload(urls.withColumns({"template": F.lit(""), "segments": segments}), sub(run, "level-0"))
-    depths = {r["depth"]: r["n"] for r in urls.groupBy(F.size("segments").alias("depth")).agg(F.count("*").alias("n")).collect()}
-    # Deeper down, no segment can have enough URLs.
-    levels = max((d for d in depths if sum(n for e, n in depths.items() if e >= d) >= LEAST_URLS), default=0)
-    for level in range(levels):
-        urls = urls.withColumn("segment", F.get("segments", F.lit(level)))
-        counts = urls.where("segment is not null").groupBy("template", "segment").agg(F.count("*").alias("n"))
-        fixed = counts.where(F.col("n") >= LEAST_URLS).select("template", "segment", F.lit(True).alias("fixed"))
-        step = F.when(F.col("segment").isNull(), "").when(F.col("fixed"), F.concat(F.lit("/"), "segment")).otherwise("/*")
-        urls = urls.join(fixed, ["template", "segment"], "left").withColumn("template", F.concat("template", step))
-        urls = write_and_reload(urls.drop("fixed", "segment"), sub(run, f"level-{level + 1}"))
-        remove_own(spark, sub(run, f"level-{level}"))
-    deeper = F.repeat(F.lit("/*"), F.greatest(F.size("segments") - levels, F.lit(0)))
-    return urls.withColumn("template", F.concat("template", deeper)).drop("segments")
+    paths = paths.unionByName(everywhere.distinct()).withColumn("steps", segments)
+    for number in count():
+        levels = F.transform(
+            F.sequence(F.lit(1), F.size("steps")),
+            lambda i: F.struct(
+                i.alias("level"),
+                F.array_join(F.slice("steps", F.lit(1), i - 1), "/").alias("parent"),
+                F.get(segments, i - 1).alias("segment"),
+                F.get("steps", i - 1).alias("before"),
+            ),
+        )
+        nodes = paths.select("host", "path", "allow", "block", F.inline(levels))
+        nodes = write_and_reload(nodes, sub(run, f"nodes-{number}"))
+        fixed = write_and_reload(_fixed_segments(nodes), sub(run, f"fixed-{number}"))
+        shared = fixed.where(F.col("host") == ALL_HOSTS).select("parent", "segment", F.lit(True).alias("shared"))
+        known = nodes.join(fixed.withColumn("own", F.lit(True)), ["host", "parent", "segment"], "left")
+        known = known.join(shared, ["parent", "segment"], "left")
+        step = F.when(F.col("own") | F.col("shared"), F.col("segment")).otherwise("*")
+        found = known.withColumn("step", step).groupBy("host", "path", "allow", "block").agg(
+            F.sort_array(F.collect_list(F.struct("level", "step")))["step"].alias("steps"),
+            F.bool_or(F.col("step") != F.col("before")).alias("changed"),
+        )
+        paths = write_and_reload(found, sub(run, f"templates-{number}"))
+        remove_own(spark, sub(run, f"nodes-{number}"))
+        if number:
+            remove_own(spark, sub(run, f"templates-{number - 1}"))
+        if paths.where("changed").isEmpty():
+            break
+    template = F.concat(F.lit("/"), F.array_join("steps", "/")).alias("template")
+    return paths.where(F.col("host") != ALL_HOSTS).select("host", "path", "allow", "block", template)
 
 
 def _share(allow: Column, block: Column, prior: Column | float, weight: float) -> Column:
@@ -118,10 +157,10 @@ def _branches(templates: DataFrame) -> DataFrame:
     )
 
 
-def _template_verdicts(urls: DataFrame, run: str) -> DataFrame:
+def _template_verdicts(paths: DataFrame, run: str) -> DataFrame:
     """One row per host and template with the verdict for URLs without a rule."""
-    counts = [F.count_if(F.col("fitting.verdict") == v).alias(v) for v in ("allow", "block")]
-    templates = write_and_reload(urls.groupBy("host", "template").agg(*counts), sub(run, "labels"))
+    labels = [F.sum(v).alias(v) for v in ("allow", "block")]
+    templates = write_and_reload(paths.groupBy("host", "template").agg(*labels), sub(run, "labels"))
     branches = _branches(templates)
     values = [c for c in branches.columns if c not in ("host", "branch")]
     paths = (
@@ -164,8 +203,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     run = new_run_dir(pages.sparkSession, "url_filter")
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     urls = urls.withColumn("fitting", fitting_rule(F.col("host"), F.col("path"), rules))
-    urls = _with_templates(urls, run)
-    return urls.join(_template_verdicts(urls, run), ["host", "template"]).select(
+    labels = [F.count_if(F.col("fitting.verdict") == v).alias(v) for v in ("allow", "block")]
+    paths = _with_templates(urls.groupBy("host", "path").agg(*labels), run)
+    learned = paths.join(_template_verdicts(paths, run), ["host", "template"]).select("host", "path", "template", "learned")
+    return urls.join(learned, ["host", "path"]).select(
         "page_id",
         "host",
         "path",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoprec.llm.chat_format import conversation_digests, escape, format_conversations, read_turns, unescape
@@ -102,6 +103,19 @@ def test_url_templates_keep_many_equal_sections_and_deep_segments(spark):
     assert [found[i] for i in range(len(expected))] == list(expected.values())
 
 
+@pytest.mark.parametrize("ids", [40, 4000])
+def test_url_templates_do_not_depend_on_the_number_of_urls(spark, ids):
+    urls = [f"http://h{i % 20}.net/item/{i // 2}" for i in range(ids)]
+    urls += [f"http://h0.net/user/{i}/post/{i * 7 + j}" for i in range(ids // 4) for j in range(2)]
+    urls += ["http://deep.net" + "/a" * 300 + f"/{i}" for i in range(3)] * 2
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    found = judge_urls(pages, [("allow", "net/")])
+    assert found.count() == len(urls)
+    assert {r["template"] for r in found.select("template").distinct().collect()} == {
+        "/item/*", "/user/*/post/*", "/a" * 300 + "/*"
+    }
+
+
 def test_url_branches_without_labels_follow_their_parent(spark):
     rules = [("block", "x.net/ads/a"), ("allow", "x.net/news/a")]
     urls = [f"http://x.net/{top}/{sub}/{n}" for top in ("ads", "news") for sub in ("a", "b") for n in range(20)]
