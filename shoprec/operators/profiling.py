@@ -31,49 +31,47 @@ def integrity_offenders(events_raw: DataFrame, catalog: DataFrame, users: DataFr
     """(check, id): every offending id of every integrity check.
 
     Events count once per event_id. Null keys never match anything. The event
-    checks report event ids; the others report the user or product id.
+    checks report event ids; the others report the user or product id. Every table
+    is read once: events are reduced to one row each, and all user and product keys
+    to one row that says where they occur. Only the keys that events name in vain
+    are joined back to the events.
     """
-    ev = events_raw.select("event_id", "user_id", "product_id").dropDuplicates(["event_id"])
-    user_keys = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    product_keys = catalog.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    ev_users = ev.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    ev_products = ev.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-
-    def tag(df: DataFrame, check: str, col: str) -> DataFrame:
-        return df.select(F.lit(check).alias("check"), F.col(col).cast("bigint").alias("id"))
-
-    parts = [
-        tag(user_keys.join(ev_users, "user_id", "left_anti"), "users_without_events", "user_id"),
-        tag(product_keys.join(ev_products, "product_id", "left_anti"), "products_without_events", "product_id"),
-        tag(
-            ev.where(F.col("user_id").isNotNull()).join(user_keys, "user_id", "left_anti"),
-            "events_unknown_user",
-            "event_id",
-        ),
-        tag(
-            ev.where(F.col("product_id").isNotNull()).join(product_keys, "product_id", "left_anti"),
-            "events_unknown_product",
-            "event_id",
-        ),
-        tag(ev.where(F.col("user_id").isNull()), "events_null_user", "event_id"),
-        tag(ev.where(F.col("product_id").isNull()), "events_null_product", "event_id"),
-        tag(
-            users.where(F.col("user_id").isNotNull()).groupBy("user_id").count().where(F.col("count") > 1),
-            "repeated_user_ids",
-            "user_id",
-        ),
-        tag(
-            catalog.where(F.col("product_id").isNotNull()).groupBy("product_id").count().where(F.col("count") > 1),
-            "repeated_product_ids",
-            "product_id",
-        ),
-        tag(
-            events_raw.groupBy("event_id").count().where(F.col("count") > 1),
-            "repeated_event_ids",
-            "event_id",
-        ),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    events = events_raw.groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("user_id").alias("user_id"), F.min("product_id").alias("product_id")
+    ).checkpoint(eager=True)
+
+    def keys(df: DataFrame, column: str, in_events: bool) -> DataFrame:
+        return df.where(F.col(column).isNotNull()).groupBy(F.lit(column).alias("key"), F.col(column).alias("id")).agg(
+            F.lit(in_events).alias("in_events"), (F.lit(0) if in_events else F.count(F.lit(1))).cast("bigint").alias("rows")
+        )
+
+    sides = [(events, "user_id", True), (events, "product_id", True), (users, "user_id", False), (catalog, "product_id", False)]
+    places = reduce(DataFrame.unionByName, [keys(*side) for side in sides]).groupBy("key", "id").agg(
+        F.bool_or("in_events").alias("in_events"), F.sum("rows").alias("rows")
+    ).checkpoint(eager=True)
+
+    def offending(rows: DataFrame, id_column: str, checks: dict[str, Column]) -> DataFrame:
+        failed = F.array_compact(F.array(*[F.when(fails, F.lit(check)) for check, fails in checks.items()]))
+        return rows.select(F.explode(failed).alias("check"), F.col(id_column).alias("id"))
+
+    of_user = F.col("key") == "user_id"
+    by_key = offending(places, "id", {
+        "users_without_events": of_user & ~F.col("in_events"),
+        "products_without_events": ~of_user & ~F.col("in_events"),
+        "repeated_user_ids": of_user & (F.col("rows") > 1),
+        "repeated_product_ids": ~of_user & (F.col("rows") > 1),
+    })
+    for column in ("user_id", "product_id"):
+        unknown = places.where((F.col("key") == column) & (F.col("rows") == 0))
+        events = events.join(unknown.select(F.col("id").alias(column), F.lit(True).alias(f"unknown_{column}")), column, "left")
+    by_event = offending(events, "event_id", {
+        "events_unknown_user": F.col("unknown_user_id"),
+        "events_unknown_product": F.col("unknown_product_id"),
+        "events_null_user": F.col("user_id").isNull(),
+        "events_null_product": F.col("product_id").isNull(),
+        "repeated_event_ids": F.col("copies") > 1,
+    })
+    return by_key.unionByName(by_event)
 
 
 def integrity_counts(offenders: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoprec.functions.category import cast_category, cast_failure
 from shoprec.operators import ranking
-from shoprec.operators.profiling import interaction_pivot
+from shoprec.operators.profiling import integrity_offenders, interaction_pivot
 from shoprec.plans import serving
 from tests import fixture
 
@@ -157,3 +157,19 @@ def test_pivot_shows_counts_or_hits(spark):
     counts, hits = (interaction_pivot(pairs, pairs, [7, 8], hits=h).orderBy("user_id").collect() for h in (False, True))
     assert [tuple(r) for r in counts] == [(1, 3, 0), (2, 0, 1)]
     assert [tuple(r) for r in hits] == [(1, 1, None), (2, None, 1)]
+
+
+def test_the_integrity_audit_lists_the_offending_ids(spark):
+    events = spark.createDataFrame(
+        [(1, 10, 100), (1, 10, 100), (2, None, 100), (3, 11, None), (4, 12, 101), (5, 12, 101)],
+        "event_id bigint, user_id bigint, product_id bigint",
+    )
+    users = spark.createDataFrame([(10,), (11,), (11,), (13,), (13,), (None,), (None,)], "user_id bigint")
+    catalog = spark.createDataFrame([(100,), (100,), (102,)], "product_id bigint")
+    found = {(r["check"], r["id"]) for r in integrity_offenders(events, catalog, users).collect()}
+    assert found == {
+        ("users_without_events", 13), ("products_without_events", 102), ("repeated_user_ids", 11),
+        ("repeated_user_ids", 13), ("repeated_product_ids", 100), ("repeated_event_ids", 1),
+        ("events_null_user", 2), ("events_null_product", 3), ("events_unknown_user", 4), ("events_unknown_user", 5),
+        ("events_unknown_product", 4), ("events_unknown_product", 5),
+    }
