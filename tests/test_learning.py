@@ -74,6 +74,16 @@ def test_noisy_matrix_of_low_rank(spark):
     _check(sigma, uf, itf, np.arange(60), np.arange(25), x, 3, 1e-6)
 
 
+def test_directions_settle_beside_a_far_larger_one(spark):
+    rng = np.random.default_rng(5)
+    u, v = (np.linalg.qr(rng.standard_normal((n, 120)))[0] for n in (150, 120))
+    x = u @ np.diag([3000.0, *(20 * 0.9 ** np.arange(119))]) @ v.T
+    rows = [(i, j, float(x[i, j])) for i in range(150) for j in range(120)]
+    pairs = spark.createDataFrame(rows, "user_id long, product_id long, interactions double")
+    sigma, uf, itf = factors.truncated_svd(pairs, "interactions", 5, extra=5, max_steps=10)
+    _check(sigma, uf, itf, range(150), range(120), x, 5, 1e-7)
+
+
 def test_rank_is_clamped_to_matrix_size(spark):
     pairs = spark.createDataFrame([(1, 10, 2.0), (1, 11, 1.0), (2, 10, 1.0)], "user_id long, product_id long, v double")
     sigma, uf, _ = factors.truncated_svd(pairs, "v", 10)
