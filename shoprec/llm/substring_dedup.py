@@ -39,7 +39,6 @@ ANCHOR_WORDS = 8
 
 _FACTOR_FIELDS = ("start", "length", "source_doc", "source_start")
 _FACTORS = f"array<struct<{','.join(f'{x}:bigint' for x in _FACTOR_FIELDS)}>>"
-_ARROW_FACTORS = pa.list_(pa.struct([(x, pa.int64()) for x in _FACTOR_FIELDS]))
 
 
 def _anchors(words: Words, window_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -118,18 +117,21 @@ def _window_table(marked: DataFrame, window_words: int) -> DataFrame:
     return marked.mapInArrow(find, "window bigint, doc_id bigint, start int, first_start int")
 
 
-def _factors(matches: list[tuple[int, int, int]], window_words: int) -> list[dict]:
-    """Greedy parse: matches (start, source document, source start) of single windows into copied runs."""
-    out: list[dict] = []
-    for start, doc, source in sorted(matches):
-        if out:
-            last = out[-1]
-            step = start - last["start"]
-            if (doc, source) == (last["source_doc"], last["source_start"] + step) and step <= last["length"]:
-                last["length"] = step + window_words
-                continue
-        out.append({"start": start, "length": window_words, "source_doc": doc, "source_start": source})
-    return out
+def _factors(matches: pa.ListArray, window_words: int) -> pa.ListArray:
+    """Greedy parse: each text's matches (start, source document, source start) of single windows into copied runs."""
+    texts = np.repeat(np.arange(len(matches)), matches.value_lengths().to_numpy(zero_copy_only=False))
+    fields = dict(zip(("start", "source_doc", "source_start"), matches.flatten().flatten()))
+    start, doc, source = (column.to_numpy(zero_copy_only=False).astype(np.int64) for column in fields.values())
+    order = np.lexsort((source, doc, start, texts))
+    texts, start, doc, source = texts[order], start[order], doc[order], source[order]
+    # A match goes on with the run before it if it copies from the same place, moved on as far, and leaves no gap.
+    step = np.diff(start)
+    goes_on = (np.diff(texts) == 0) & (np.diff(doc) == 0) & (np.diff(source) == step) & (step <= window_words)
+    first = np.flatnonzero(np.concatenate([np.ones(min(len(start), 1), bool), ~goes_on]))
+    last = np.append(first[1:], len(start))[: len(first)] - 1
+    runs = (start[first], start[last] - start[first] + window_words, doc[first], source[first])
+    offsets = np.searchsorted(texts[first], np.arange(len(matches) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([pa.array(x) for x in runs], _FACTOR_FIELDS))
 
 
 def repeated_passages(documents: DataFrame, window_words: int = 20) -> DataFrame:
@@ -161,8 +163,7 @@ def repeated_passages(documents: DataFrame, window_words: int = 20) -> DataFrame
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matches = [[(m["start"], m["source_doc"], m["source_start"]) for m in x] for x in batch["matches"].to_pylist()]
-            factors = pa.array([_factors(x, window_words) for x in matches], _ARROW_FACTORS)
+            factors = _factors(batch["matches"], window_words)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], factors], names=["doc_id", "factors"])
 
     grouped = matches.groupBy("doc_id").agg(F.collect_list("match").alias("matches"))

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import no_benchmark_texts
+from shoprec.llm import substring_dedup
 from shoprec.llm.components import connected_components
 from shoprec.llm.decontamination import benchmark_hits, without_benchmark_texts
 from shoprec.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups
@@ -104,6 +108,22 @@ def test_near_duplicates_equal_all_pairs(documents, texts):
     assert {r["doc_id"] for r in kept.collect()} == {i for i in sets if group[i] == i}
 
 
+def test_many_matches_are_strung_together_in_little_memory():
+    texts, each = 2000, 100
+    start = np.tile(np.arange(each), texts)
+    fields = [pa.array(start), pa.array(np.zeros_like(start)), pa.array(start + 5)]
+    matches = pa.ListArray.from_arrays(
+        pa.array(np.arange(texts + 1) * each, pa.int32()),
+        pa.StructArray.from_arrays(fields, ["start", "source_doc", "source_start"]),
+    )
+    tracemalloc.start()
+    found = substring_dedup._factors(matches, 20)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.to_pylist() == [[{"start": 0, "length": each + 19, "source_doc": 0, "source_start": 5}]] * texts
+    assert peak < 150 * texts * each
+
+
 def test_repeated_passages_equal_a_scan_in_order(spark, documents, texts):
     seen: set = set()
     expected = {}
