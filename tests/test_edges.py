@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoprec.functions.category import cast_category, cast_failure
-from shoprec.operators import ranking
+from shoprec.operators import curation, ranking
 from shoprec.operators.profiling import integrity_offenders, interaction_pivot
 from shoprec.plans import serving
 from tests import fixture
@@ -173,3 +173,11 @@ def test_the_integrity_audit_lists_the_offending_ids(spark):
         ("events_null_user", 2), ("events_null_product", 3), ("events_unknown_user", 4), ("events_unknown_user", 5),
         ("events_unknown_product", 4), ("events_unknown_product", 5),
     }
+
+
+def test_a_task_looks_for_copies_among_a_bounded_number_of_events(spark, monkeypatch):
+    monkeypatch.setattr(curation, "EVENTS_PER_TASK", 100)
+    events = spark.range(3000).select((F.col("id") % 2500).alias("event_id"), F.lit(7).alias("session_id"))
+    found = curation.unique_events(events, ["session_id"])
+    per_task = found.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert per_task.sum() == 2500 and per_task.max() <= 150
