@@ -59,6 +59,16 @@ def test_filters_and_columns_reach_the_event_scan(spark, sf0001):
     assert "IsNotNull(product_id)" in plan
 
 
+def test_events_are_not_sorted_to_find_those_of_hot_products(spark, sf0001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical_plan(popularity.hot_product_events(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and "LeftSemi" in plan
+
+
 def test_the_global_window_check_detects_one(spark, sf0001):
     # The top list numbers its ten rows with a global window; the check must see it.
     plan = physical_plan(popularity.popularity_model(spark, sf0001))
