@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -197,6 +198,24 @@ def test_segment_sizes_add_up(spark, sf0001):
     assert sum(r["events"] for r in sizes) == sum(r["interactions"] for r in pairs.collect())
 
 
+def test_many_starts_share_a_pass_in_little_memory():
+    rng = np.random.default_rng(7)
+    x, centers = rng.integers(-3, 4, (2000, 10)).astype(float), rng.integers(-3, 4, (300, 8, 10)).astype(float)
+    centers[:, 5] = centers[:, 2]  # of equal centers, the first gets the points
+    tracemalloc.start()
+    sums, inertia = clustering._sums_by_center(
+        clustering._with_norms(centers), np.hstack([x, np.ones((2000, 1))]), (x * x).sum(axis=1)
+    )
+    assert tracemalloc.get_traced_memory()[1] < 8e6
+    tracemalloc.stop()
+    for start in range(0, 300, 50):
+        d = ((x[:, None] - centers[start]) ** 2).sum(axis=2)
+        label = d.argmin(axis=1)
+        assert inertia[start] == pytest.approx(d.min(axis=1).sum())
+        for k in range(8):
+            assert np.allclose(sums[k, start], [*x[label == k].sum(axis=0), (label == k).sum()])
+
+
 def test_an_emptied_segment_starts_anew(spark):
     points = spark.createDataFrame([(1, [0.0]), (2, [1.0]), (3, [10.0])], "id long, x array<double>")
     centers = clustering.refine(points, np.array([[0.0], [500.0], [600.0]]))
