@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections import Counter, defaultdict
+from itertools import permutations
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shoprec.operators import related
 from shoprec.plans import curation, reach
 from shoprec.sources import tables
 from shoprec.streaming import event_lines, jobs
@@ -71,3 +74,21 @@ def test_streams_read_json_lines(spark, sf0001, tmp_path):
     found = jobs.stream_popularity_counts(spark, str(folder), str(tmp_path / "a"))
     assert found.exceptAll(jobs.stream_popularity_counts(spark, sf0001, str(tmp_path / "b"))).count() == 0
     assert found.count() > 0
+
+
+def test_related_products_are_counted_in_as_many_tasks_as_their_pairs_need(spark, monkeypatch):
+    monkeypatch.setattr(related, "PAIRS_PER_TASK", 20)
+    rows = [(visit, product) for visit in range(60) for product in (-5, 7 * visit % 11, 10**12 + visit % 4, visit % 3)]
+    visits, together = defaultdict(set), Counter()
+    for visit, product in rows:
+        visits[visit].add(product)
+    for products in visits.values():
+        together.update(permutations(products, 2))
+    seen = Counter(p for products in visits.values() for p in products)
+    expected = set()
+    for product in seen:
+        alike = {o: (n, n / (seen[p] + seen[o] - n)) for (p, o), n in together.items() if p == product}
+        best = sorted(alike, key=lambda o: (-alike[o][1], o))[:3]
+        expected |= {(product, i + 1, o, *alike[o]) for i, o in enumerate(best)}
+    found = related.related_products(spark.createDataFrame(rows * 2, "session_id long, product_id long"), 3)
+    assert {tuple(r) for r in found.collect()} == expected
