@@ -22,25 +22,22 @@ def normalized_mutual_information(pairs: DataFrame, keys, a: str, b: str, weight
     `weight` times when given, so callers can pass pre-aggregated pairs.
 
     With S the sum of n * ln(n) over the counts of a grouping, H = ln(N) - S / N,
-    and I = H(A) + H(B) - H(A, B). So one pass that counts by pair, by a and by b
-    is enough, without a join.
+    and I = H(A) + H(B) - H(A, B). So counts by pair, by a and by b are enough,
+    without a join. Where rows of equal `a` already lie together, only the few
+    sums by b are shuffled.
     """
     keys = list(keys)
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    counts = pairs.groupingSets([[*keys, a, b], [*keys, a], [*keys, b]], *keys, a, b).agg(
-        F.sum(w).alias("n"), (F.grouping(b) == 1).alias("by_a"), (F.grouping(a) == 1).alias("by_b")
-    )
-    by_a, by_b = F.col("by_a"), F.col("by_b")
-    by_pair = ~by_a & ~by_b
     n_ln_n = F.col("n") * F.ln("n")
-    sums = counts.groupBy(*keys).agg(
-        F.sum(F.when(by_pair, F.col("n"))).alias("events"),
-        F.sum(F.when(by_pair, n_ln_n)).alias("s_ab"),
-        F.sum(F.when(by_a, n_ln_n)).alias("s_a"),
-        F.sum(F.when(by_b, n_ln_n)).alias("s_b"),
-        F.count_if(by_a).alias("labels_a"),
-        F.count_if(by_b).alias("labels_b"),
+    by_pair = pairs.groupBy(*keys, a, b).agg(F.sum(w).alias("n"))
+    by_a = by_pair.groupBy(*keys, a).agg(F.sum(n_ln_n).alias("s_ab"), F.sum("n").alias("n"))
+    by_b = by_pair.groupBy(*keys, b).agg(F.sum("n").alias("n"))
+    of_a = by_a.groupBy(*keys).agg(
+        F.sum("n").alias("events"), F.sum("s_ab").alias("s_ab"), F.sum(n_ln_n).alias("s_a"), F.count("*").alias("labels_a")
     )
+    of_b = by_b.groupBy(*keys).agg(F.sum(n_ln_n).alias("s_b"), F.count("*").alias("labels_b"))
+    names = ("events", "s_ab", "s_a", "labels_a", "s_b", "labels_b")
+    sums = of_a.unionByName(of_b, allowMissingColumns=True).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in names])
 
     def entropy(s: str) -> Column:
         return F.ln("events") - F.col(s) / F.col("events")

@@ -156,25 +156,25 @@ def user_category_nmi(spark: SparkSession, data_dir: str) -> DataFrame:
     """NMI of user and category for views and buys, on cast categories and full paths.
 
     Events are first counted per (user, product, kind); only those pairs meet
-    the catalogue, and the contingency tables are sums of the pair counts.
+    the catalogue, and the contingency tables are sums of the pair counts. Each
+    step over a long log is dealt to more tasks, so that none needs more memory.
     """
-    ev = curation.unique_events(
-        tables.read_events(spark, data_dir).where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()),
-        ["user_id", "product_id", "event_type", "purchase_id"],
-    )
-    pairs = ev.groupBy("user_id", "product_id").agg(
+    complete = tables.read_events(spark, data_dir).where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+    tasks = curation.tasks_for(complete)
+    ev = curation.unique_events(complete, ["user_id", "product_id", "event_type", "purchase_id"])
+    pairs = curation.dealt(ev, tasks, "user_id", "product_id").groupBy("user_id", "product_id").agg(
         F.count_if(~F.col("event_type").eqNullSafe(F.lit("BUY_PRODUCT"))).alias("views"),
         F.count_if(F.col("purchase_id").isNotNull()).alias("buys"),
     )
     products = curation.with_category(_current(spark, data_dir)).select("product_id", "category", "category_path")
-    joined = pairs.join(products, "product_id", "inner")
+    joined = curation.dealt(pairs, tasks, "product_id").join(products, "product_id", "inner")
 
     def entry(kind: str, level: str, label: str, w: str):
         return F.struct(
             F.lit(kind).alias("kind"), F.lit(level).alias("level"), F.col(label).alias("label"), F.col(w).alias("w")
         )
 
-    labelled = joined.select(
+    labelled = curation.dealt(joined.drop("product_id"), tasks, "user_id").select(
         "user_id",
         F.inline(
             F.array(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import numpy as np
@@ -9,10 +10,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoprec.functions.category import cast_category, cast_failure
+from shoprec.functions.category import TARGET_CATEGORIES, cast_category, cast_failure
 from shoprec.operators import curation, ranking
 from shoprec.operators.profiling import integrity_offenders, interaction_pivot
 from shoprec.plans import serving
+from shoprec.plans.statistics import user_category_nmi
 from tests import fixture
 
 TARGETS = ("A", "B", "Sprzęt RTV")
@@ -181,3 +183,25 @@ def test_a_task_looks_for_copies_among_a_bounded_number_of_events(spark, monkeyp
     found = curation.unique_events(events, ["session_id"])
     per_task = found.groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert per_task.sum() == 2500 and per_task.max() <= 150
+
+
+def test_mutual_information_of_a_long_log_is_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
+    events = spark.range(2000).selectExpr(
+        "id % 1900 AS event_id", "id % 1900 % 41 AS user_id", "id % 1900 * 7 % 23 AS product_id",
+        "if(id % 1900 % 5 = 0, 'BUY_PRODUCT', 'VIEW_PRODUCT') AS event_type", "if(id % 1900 % 5 = 0, id % 1900, null) AS purchase_id",
+    )
+    products = spark.range(23).selectExpr(
+        "id AS product_id", f"concat('{TARGET_CATEGORIES[0]};', id % 4) AS category_path", "timestamp_ntz'2022-01-01 00:00:00' AS listed_at"
+    )
+    events.write.parquet(str(tmp_path / "session_events.parquet"))
+    products.write.parquet(str(tmp_path / "catalog.parquet"))
+    wanted = {(r["kind"], r["level"]): (r["events"], r["nmi"]) for r in user_category_nmi(spark, str(tmp_path)).collect()}
+    assert wanted["view", "path"][0] == 1520 and wanted["buy", "category"] == (380, 0.0)
+    monkeypatch.setattr(curation, "EVENTS_PER_TASK", 200)
+    found = user_category_nmi(spark, str(tmp_path))
+    dealt = re.findall(r"hashpartitioning\(user_id#\d+L?, (\d+)\)", found._jdf.queryExecution().executedPlan().toString())
+    assert set(dealt) == {"10"}
+    for r in found.collect():
+        events, nmi = wanted.pop((r["kind"], r["level"]))
+        assert r["events"] == events and r["nmi"] == pytest.approx(nmi, rel=1e-9)
+    assert not wanted
