@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tracemalloc
+import uuid
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -85,6 +86,24 @@ def test_directions_settle_beside_a_far_larger_one(spark):
     _check(sigma, uf, itf, range(150), range(120), x, 5, 1e-7)
 
 
+def _jobs(spark, work):
+    """How many Spark jobs `work` starts; each costs time, however little data it reads."""
+    group = f"jobs-{uuid.uuid4()}"
+    spark.sparkContext.setJobGroup(group, "counted")
+    try:
+        work()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_a_pass_over_the_matrix_takes_few_jobs(spark):
+    rng = np.random.default_rng(8)
+    rows = [(int(u), int(p), float(rng.integers(1, 9))) for u in range(120) for p in rng.choice(90, 30, replace=False)]
+    pairs = spark.createDataFrame(rows, "user_id long, product_id long, v double")
+    assert _jobs(spark, lambda: factors.truncated_svd(pairs, "v", 3, extra=12)) < 45
+
+
 def test_rank_is_clamped_to_matrix_size(spark):
     pairs = spark.createDataFrame([(1, 10, 2.0), (1, 11, 1.0), (2, 10, 1.0)], "user_id long, product_id long, v double")
     sigma, uf, _ = factors.truncated_svd(pairs, "v", 10)
