@@ -151,6 +151,13 @@ def test_each_point_is_nearest_its_own_mean(spark, sf0001):
     assert np.all(own <= d.min(1) + 1e-9 * (1 + d.max()))
 
 
+def test_a_pass_over_the_points_is_one_job(spark):
+    rng = np.random.default_rng(4)
+    points = spark.createDataFrame([(i, [float(v) for v in x]) for i, x in enumerate(rng.random((400, 3)))], "id long, x array<double>")
+    # Four jobs choose the centers, six assign the points, and few others prepare them.
+    assert _jobs(spark, lambda: clustering.best_of_starts(points, 4, n_init=8, max_iter=5, tol=0.0)) <= 4 + 6 + 4
+
+
 def test_fewer_distinct_points_than_segments(spark):
     pts = spark.createDataFrame([(1, [0.0, 1.0]), (2, [0.0, 1.0]), (3, [5.0, 5.0])], "id long, f array<double>")
     got = {r["id"]: r["group_id"] for r in clustering.kmeans_assignment(pts, "id", "f", k=8, n_init=3).collect()}
